@@ -1,0 +1,5 @@
+"""Reference SQL for DuckDB, stating what the jobs return (filled in per analysis)."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
