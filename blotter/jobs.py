@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import calendar, enrichment, ingest, profiles, stations, storage
+from blotter.plans import calendar, enrichment, hotspots, ingest, models, profiles, stations, storage
 from blotter.session import output_dir
 from blotter.sources import read_archive, read_current, read_geocodes, read_police_stations, read_zip_income, table_path
 
@@ -344,3 +344,53 @@ def zip_incident_counts_with_income(spark: SparkSession, root: str) -> DataFrame
     return enrichment.zip_incident_counts_with_income(
         _incidents(spark, root), read_geocodes(spark, root), read_zip_income(spark, root)
     )
+
+
+def nearest_zip_for_ungeocoded(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.nearest_zip_for_ungeocoded(_incidents(spark, root), read_geocodes(spark, root))
+
+
+# Hotspots --------------------------------------------------------------------
+
+
+def repeat_location_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.repeat_location_intervals(_incidents(spark, root))
+
+
+def location_incident_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.location_incident_sessions(_incidents(spark, root), max_gap_days=1, min_incidents=3)
+
+
+def hotspot_grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.hotspot_grid_cells(_incidents(spark, root), cells_per_degree=100.0, k=50)
+
+
+def approx_distinct_locations_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.approx_distinct_locations_by_area(_incidents(spark, root))
+
+
+def hotspot_density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.hotspot_density_clusters(_incidents(spark, root), radius_km=0.1, min_incidents=50)
+
+
+def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.hotspot_kmeans(_incidents(spark, root))
+
+
+def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.emerging_hotspots(_incidents(spark, root))
+
+
+# Models ----------------------------------------------------------------------
+
+
+def arrest_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.arrest_outcome_model(_incidents(spark, root))
+
+
+def crime_type_from_mocodes(spark: SparkSession, root: str) -> DataFrame:
+    return models.crime_type_from_mocodes(_incidents(spark, root))
+
+
+def monthly_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_count_forecast(_incidents(spark, root))

@@ -17,7 +17,6 @@ from pyspark.sql import Window
 from blotter.functions import hour_of, is_clock_time
 from blotter.operators.ranking import rank_within
 
-N = F.count(F.lit(1))
 
 
 def monthly_counts(incidents: DataFrame, by: tuple[str, ...] = (), date_col: str = "date_rptd") -> DataFrame:
@@ -26,7 +25,7 @@ def monthly_counts(incidents: DataFrame, by: tuple[str, ...] = (), date_col: str
     return (
         incidents.where(d.isNotNull())
         .groupBy(*by, F.year(d).alias("year"), F.month(d).alias("month"))
-        .agg(N.alias("crime_total"))
+        .agg(F.count(F.lit(1)).alias("crime_total"))
     )
 
 
@@ -63,7 +62,7 @@ def yearly_counts_by_crime_type(incidents: DataFrame) -> DataFrame:
     return (
         incidents.where(d.isNotNull())
         .groupBy("crm_cd", F.year(d).alias("year"))
-        .agg(N.alias("crime_count"))
+        .agg(F.count(F.lit(1)).alias("crime_count"))
     )
 
 
@@ -74,7 +73,7 @@ def crime_type_yoy_change(incidents: DataFrame) -> DataFrame:
     small aggregate, so a missing year gives NULL rather than an older year.
     """
     d = F.col("date_rptd")
-    counts = incidents.where(d.isNotNull()).groupBy("crm_cd", F.year(d).alias("year")).agg(N.alias("crime_count"))
+    counts = incidents.where(d.isNotNull()).groupBy("crm_cd", F.year(d).alias("year")).agg(F.count(F.lit(1)).alias("crime_count"))
     prev = counts.select(
         "crm_cd", (F.col("year") + 1).alias("year"), F.col("crime_count").alias("prev_count")
     )
@@ -91,7 +90,7 @@ def daily_counts_filled(incidents: DataFrame, date_col: str = "date_rptd") -> Da
     per area-day, so the join never sees raw incidents.
     """
     d = F.col(date_col)
-    daily = incidents.where(d.isNotNull()).groupBy("area", d.alias("day")).agg(N.alias("crime_count"))
+    daily = incidents.where(d.isNotNull()).groupBy("area", d.alias("day")).agg(F.count(F.lit(1)).alias("crime_count"))
     spans = daily.groupBy("area").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = spans.select("area", F.explode(F.sequence("first", "last")).alias("day"))
     return days.join(daily, ["area", "day"], "left").select(
@@ -138,7 +137,7 @@ def reporting_delay_by_year(incidents: DataFrame) -> DataFrame:
     many were reported before occurring or more than 30 days late."""
     delays = _delays(incidents)
     return delays.groupBy(F.year("date_rptd").alias("year")).agg(
-        N.alias("incidents"),
+        F.count(F.lit(1)).alias("incidents"),
         F.avg("delay").alias("mean_delay"),
         F.max("delay").alias("max_delay"),
         F.count_if(F.col("delay") < 0).alias("negative_count"),
@@ -149,7 +148,7 @@ def reporting_delay_by_year(incidents: DataFrame) -> DataFrame:
 def late_reports_by_crime_type(incidents: DataFrame, late_days: int = 30) -> DataFrame:
     """Per crime code: incidents, how many were reported more than `late_days` late, and the share."""
     delays = _delays(incidents)
-    agg = delays.groupBy("crm_cd").agg(N.alias("incidents"), F.count_if(F.col("delay") > late_days).alias("late_count"))
+    agg = delays.groupBy("crm_cd").agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("delay") > late_days).alias("late_count"))
     return agg.withColumn("late_share", F.col("late_count") / F.col("incidents"))
 
 
@@ -168,7 +167,7 @@ def approx_delay_quantiles_by_crime_type(incidents: DataFrame, accuracy: int = 1
     """
     delays = _delays(incidents)
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
-    agg = delays.groupBy("crm_cd").agg(N.alias("incidents"), q.alias("q"))
+    agg = delays.groupBy("crm_cd").agg(F.count(F.lit(1)).alias("incidents"), q.alias("q"))
     return agg.select(
         "crm_cd",
         "incidents",
@@ -181,11 +180,11 @@ def approx_delay_quantiles_by_crime_type(incidents: DataFrame, accuracy: int = 1
 def hourly_profile_by_area(incidents: DataFrame) -> DataFrame:
     """Incidents per hour of occurrence in each area; invalid and missing times are left out."""
     valid = incidents.where(is_clock_time("time_occ"))
-    return valid.groupBy("area", hour_of("time_occ").alias("hour")).agg(N.alias("crime_count"))
+    return valid.groupBy("area", hour_of("time_occ").alias("hour")).agg(F.count(F.lit(1)).alias("crime_count"))
 
 
 def weekday_hour_matrix(incidents: DataFrame) -> DataFrame:
     """Incidents by weekday (1 = Monday .. 7 = Sunday) and hour of occurrence."""
     valid = incidents.where(F.col("date_occ").isNotNull() & is_clock_time("time_occ"))
     weekday = ((F.dayofweek("date_occ") + 5) % 7 + 1).alias("weekday")
-    return valid.groupBy(weekday, hour_of("time_occ").alias("hour")).agg(N.alias("crime_count"))
+    return valid.groupBy(weekday, hour_of("time_occ").alias("hour")).agg(F.count(F.lit(1)).alias("crime_count"))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import currency, decimal, label_of
+from blotter.functions import is_located
 from blotter.operators.joins import join_lookup
+from blotter.operators.nearest import nearest_site
 from blotter.operators.ranking import rank_within
 
-N = F.count(F.lit(1))
 SIDES = ("richest", "poorest")
 
 
@@ -69,7 +70,7 @@ def incidents_with_income(incidents: DataFrame, geocodes: DataFrame, zip_income:
 def zips_without_income(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame) -> DataFrame:
     """ZIP texts that geocoded incidents fall in but that have no income figure that parses."""
     zipped = incidents_with_zip(incidents, geocodes).where(F.col("zip_code").isNotNull())
-    counts = zipped.groupBy("zip_code").agg(N.alias("incident_count"))
+    counts = zipped.groupBy("zip_code").agg(F.count(F.lit(1)).alias("incident_count"))
     usable = zip_income_parsed(zip_income).where(F.col("median_income").isNotNull()).select("zip_code")
     return join_lookup(counts, usable, "zip_code", "left_anti")
 
@@ -86,7 +87,7 @@ def ungeocoded_incidents_by_area(incidents: DataFrame, geocodes: DataFrame) -> D
     cond = F.col("_located") & (F.col("lat") == F.col("g_lat")) & (F.col("lon") == F.col("g_lon"))
     marked = rows.join(points, cond, "left")
     agg = marked.groupBy("area").agg(
-        N.alias("incidents"),
+        F.count(F.lit(1)).alias("incidents"),
         F.count_if(~F.col("_located")).alias("unlocated_count"),
         F.count_if(F.col("_located") & F.col("_matched").isNull()).alias("unmatched_count"),
     )
@@ -121,7 +122,7 @@ def descent_zip_counts(incidents: DataFrame, geocodes: DataFrame, zip_income: Da
             (F.col("date_rptd") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
             & (F.col("date_rptd") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))
         )
-    per_point = rows.groupBy(F.year("date_rptd").alias("year"), "lat", "lon", "vict_descent").agg(N.alias("n"))
+    per_point = rows.groupBy(F.year("date_rptd").alias("year"), "lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
     zipped = _geo_join(per_point, geocodes, "inner")
     income = zip_income.select("zip_code", currency("income_text").alias("median_income"))
     joined = join_lookup(zipped, income, "zip_code", "inner")
@@ -186,7 +187,7 @@ def descent_by_zip_year(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
     rows = incidents.where(
         F.col("date_rptd").isNotNull() & F.col("vict_descent").isNotNull() & (F.col("vict_descent") != "X")
     )
-    per_point = rows.groupBy("lat", "lon", F.year("date_rptd").alias("year"), "vict_descent").agg(N.alias("n"))
+    per_point = rows.groupBy("lat", "lon", F.year("date_rptd").alias("year"), "vict_descent").agg(F.count(F.lit(1)).alias("n"))
     zipped = _geo_join(per_point, geocodes, "inner").where(F.col("zip_code").isNotNull())
     return zipped.groupBy("zip_code", "year", "vict_descent").agg(F.sum("n").cast("long").alias("victim_count"))
 
@@ -206,7 +207,7 @@ def descent_by_income_quintile(incidents: DataFrame, geocodes: DataFrame, zip_in
         "zip_code", (F.floor((F.col("i") - 1) * 5 / F.col("n")) + 1).cast("int").alias("quintile")
     )
     rows = incidents.where(F.col("vict_descent").isNotNull() & (F.col("vict_descent") != "X"))
-    per_point = rows.groupBy("lat", "lon", "vict_descent").agg(N.alias("n"))
+    per_point = rows.groupBy("lat", "lon", "vict_descent").agg(F.count(F.lit(1)).alias("n"))
     zipped = _geo_join(per_point, geocodes, "inner")
     joined = join_lookup(zipped, quint, "zip_code", "inner")
     agg = joined.groupBy("quintile", "vict_descent").agg(F.sum("n").cast("long").alias("victim_count"))
@@ -217,7 +218,23 @@ def descent_by_income_quintile(incidents: DataFrame, geocodes: DataFrame, zip_in
 def zip_incident_counts_with_income(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame) -> DataFrame:
     """Geocoded incidents per ZIP and report year, with the ZIP's highest parsed income."""
     rows = incidents.where(F.col("date_rptd").isNotNull())
-    per_point = rows.groupBy("lat", "lon", F.year("date_rptd").alias("year")).agg(N.alias("n"))
+    per_point = rows.groupBy("lat", "lon", F.year("date_rptd").alias("year")).agg(F.count(F.lit(1)).alias("n"))
     zipped = _geo_join(per_point, geocodes, "inner").where(F.col("zip_code").isNotNull())
     counts = zipped.groupBy("zip_code", "year").agg(F.sum("n").cast("long").alias("incident_count"))
     return join_lookup(counts, zip_top_income(zip_income), "zip_code", "left")
+
+
+def nearest_zip_for_ungeocoded(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Located incidents with no geocode row at their exact point, given the ZIP of the nearest
+    geocoded point (great-circle distance; ties to the smallest ZIP text) and the distance.
+
+    The reference points grow with the data, so the nearest search switches to
+    its grid strategy when they are too many to ship to every task.
+    """
+    geo = parsed_geocodes(geocodes)
+    rows = incidents.where(is_located("lat", "lon")).select("dr_no", "lat", "lon")
+    points = geo.select("g_lat", "g_lon").distinct()
+    unmatched = rows.join(points, (F.col("lat") == F.col("g_lat")) & (F.col("lon") == F.col("g_lon")), "left_anti")
+    refs = geo.where(F.col("zip_code").isNotNull())
+    found = nearest_site(unmatched, refs, "lat", "lon", "g_lat", "g_lon", tiebreak=["zip_code"])
+    return found.select("dr_no", "lat", "lon", "zip_code", "distance_km")

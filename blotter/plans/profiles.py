@@ -22,9 +22,11 @@ from blotter.functions import (
     part_of_day,
     weapon_category,
 )
+from blotter.functions import integer
 from blotter.operators.ranking import rank_within
+from blotter.sources.delimited import fields_by_position
+from blotter.sources.extracts import REPORT_COLUMNS
 
-N = F.count(F.lit(1))
 DAY_PART_NAMES = tuple(name for _, _, name in DAY_PARTS) + ("night",)
 
 
@@ -35,7 +37,7 @@ def street_incidents(incidents: DataFrame, premises: str = "STREET") -> DataFram
 
 def day_part_counts(incidents: DataFrame, time_col: str = "time_occ") -> DataFrame:
     """Incidents per part of day; parts without incidents have no row."""
-    return incidents.groupBy(part_of_day(time_col).alias("part_of_day")).agg(N.alias("crime_count"))
+    return incidents.groupBy(part_of_day(time_col).alias("part_of_day")).agg(F.count(F.lit(1)).alias("crime_count"))
 
 
 def rank_day_parts(counts: DataFrame, ties: str = "dense_rank") -> DataFrame:
@@ -55,11 +57,27 @@ def street_day_parts(incidents: DataFrame, premises: str = "STREET", ties: str =
     return rank_day_parts(day_part_counts(street_incidents(incidents, premises)), ties=ties)
 
 
+def street_day_parts_from_lines(lines: DataFrame, premises: str = "STREET", ties: str = "row_number") -> DataFrame:
+    """The street day-part counts from raw comma-separated report lines, fields by position.
+
+    `lines` has one text line per row (`value`), as written by an export of
+    the report layout: a header line of column names per file, then the 23
+    fields in layout order. Only the occurrence time and premises fields are
+    parsed; header lines are dropped and quoted commas do not split fields.
+    """
+    header = ",".join(REPORT_COLUMNS)
+    positions = {REPORT_COLUMNS.index("time_occ"): "time_text", REPORT_COLUMNS.index("premis_desc"): "premis_desc"}
+    fields = fields_by_position(lines, positions, header=header)
+    rows = fields.where(F.col("premis_desc") == F.lit(premises))
+    counts = rows.groupBy(part_of_day(integer("time_text")).alias("part_of_day")).agg(F.count(F.lit(1)).alias("crime_count"))
+    return rank_day_parts(counts, ties=ties)
+
+
 def street_day_parts_by_year(incidents: DataFrame, premises: str = "STREET") -> DataFrame:
     """Street incidents per report year and part of day, densely ranked within the year."""
     rows = street_incidents(incidents, premises).where(F.col("date_rptd").isNotNull())
     counts = rows.groupBy(F.year("date_rptd").alias("year"), part_of_day("time_occ").alias("part_of_day")).agg(
-        N.alias("crime_count")
+        F.count(F.lit(1)).alias("crime_count")
     )
     ranked = rank_within(counts, [F.col("crime_count").desc()], partition_by=["year"], ties="dense_rank")
     return ranked.select("year", "part_of_day", "crime_count", F.col("rank").cast("int"))
@@ -68,7 +86,7 @@ def street_day_parts_by_year(incidents: DataFrame, premises: str = "STREET") ->
 def day_parts_by_premises(incidents: DataFrame) -> DataFrame:
     """Incidents per premises text and part of day, densely ranked within each premises."""
     rows = incidents.where(F.col("premis_desc").isNotNull())
-    counts = rows.groupBy("premis_desc", part_of_day("time_occ").alias("part_of_day")).agg(N.alias("crime_count"))
+    counts = rows.groupBy("premis_desc", part_of_day("time_occ").alias("part_of_day")).agg(F.count(F.lit(1)).alias("crime_count"))
     ranked = rank_within(counts, [F.col("crime_count").desc()], partition_by=["premis_desc"], ties="dense_rank")
     return ranked.select("premis_desc", "part_of_day", "crime_count", F.col("rank").cast("int"))
 
@@ -89,7 +107,7 @@ def weapon_category_by_part_of_day(incidents: DataFrame) -> DataFrame:
     """Incidents per weapon category and part of day."""
     return incidents.groupBy(
         weapon_category("weapon_used_cd").alias("weapon_category"), part_of_day("time_occ").alias("part_of_day")
-    ).agg(N.alias("crime_count"))
+    ).agg(F.count(F.lit(1)).alias("crime_count"))
 
 
 def victims_by_descent(incidents: DataFrame) -> DataFrame:
@@ -97,14 +115,14 @@ def victims_by_descent(incidents: DataFrame) -> DataFrame:
 
     The label is attached after aggregation, to one row per code.
     """
-    counts = incidents.where(F.col("vict_descent").isNotNull()).groupBy("vict_descent").agg(N.alias("victim_count"))
+    counts = incidents.where(F.col("vict_descent").isNotNull()).groupBy("vict_descent").agg(F.count(F.lit(1)).alias("victim_count"))
     return counts.select("vict_descent", label_of("vict_descent").alias("descent"), "victim_count")
 
 
 def victim_age_bands(incidents: DataFrame) -> DataFrame:
     """Victims per age band (ages 1 to 120) and their share of all victims with such an age."""
     banded = incidents.select(age_band("vict_age").alias("age_band")).where(F.col("age_band").isNotNull())
-    counts = banded.groupBy("age_band").agg(N.alias("victim_count"))
+    counts = banded.groupBy("age_band").agg(F.count(F.lit(1)).alias("victim_count"))
     # The window spans the (at most seven) aggregated bands.
     total = F.sum("victim_count").over(Window.partitionBy())
     return counts.withColumn("share", F.col("victim_count") / total)
@@ -113,21 +131,21 @@ def victim_age_bands(incidents: DataFrame) -> DataFrame:
 def victim_sex_by_crime_type(incidents: DataFrame) -> DataFrame:
     """Person victims (age not 0; unknown age included) per crime code and recorded sex."""
     rows = incidents.where(F.col("vict_age").isNull() | (F.col("vict_age") != 0))
-    return rows.groupBy("crm_cd", "vict_sex").agg(N.alias("victim_count"))
+    return rows.groupBy("crm_cd", "vict_sex").agg(F.count(F.lit(1)).alias("victim_count"))
 
 
 def firearm_share_by_area_year(incidents: DataFrame) -> DataFrame:
     """Per area and occurrence year: incidents, firearm incidents and the firearm share."""
     rows = incidents.where(F.col("date_occ").isNotNull())
     agg = rows.groupBy("area", F.year("date_occ").alias("year")).agg(
-        N.alias("incidents"), F.count_if(is_firearm("weapon_used_cd")).alias("firearm_count")
+        F.count(F.lit(1)).alias("incidents"), F.count_if(is_firearm("weapon_used_cd")).alias("firearm_count")
     )
     return agg.withColumn("firearm_share", F.col("firearm_count") / F.col("incidents"))
 
 
 def clearance_rate(incidents: DataFrame, by: list) -> DataFrame:
     """Incidents, arrests and arrest rate per group."""
-    agg = incidents.groupBy(*by).agg(N.alias("incidents"), F.count_if(is_arrest("status")).alias("arrests"))
+    agg = incidents.groupBy(*by).agg(F.count(F.lit(1)).alias("incidents"), F.count_if(is_arrest("status")).alias("arrests"))
     return agg.withColumn("arrest_rate", F.col("arrests") / F.col("incidents"))
 
 
@@ -144,14 +162,14 @@ def clearance_rate_by_crime_type(incidents: DataFrame) -> DataFrame:
 
 def top_crime_types_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
     """The k most frequent crime codes of each area; tied codes share a rank."""
-    counts = incidents.groupBy("area", "crm_cd").agg(N.alias("crime_count"))
+    counts = incidents.groupBy("area", "crm_cd").agg(F.count(F.lit(1)).alias("crime_count"))
     ranked = rank_within(counts, [F.col("crime_count").desc()], partition_by=["area"], ties="rank", k=k)
     return ranked.select("area", "crm_cd", "crime_count", F.col("rank").cast("int"))
 
 
 def top_premises_per_area(incidents: DataFrame, k: int = 3) -> DataFrame:
     """The k most common premises texts of each area; ties share a rank."""
-    counts = incidents.where(F.col("premis_desc").isNotNull()).groupBy("area", "premis_desc").agg(N.alias("crime_count"))
+    counts = incidents.where(F.col("premis_desc").isNotNull()).groupBy("area", "premis_desc").agg(F.count(F.lit(1)).alias("crime_count"))
     ranked = rank_within(counts, [F.col("crime_count").desc()], partition_by=["area"], ties="rank", k=k)
     return ranked.select("area", "premis_desc", "crime_count", F.col("rank").cast("int"))
 
@@ -163,7 +181,7 @@ def top_addresses(incidents: DataFrame, k: int = 20) -> DataFrame:
     per-task limit before the single-group window, so only about k rows (plus
     ties) per task are brought together.
     """
-    counts = incidents.groupBy(normalized_address("location").alias("address")).agg(N.alias("crime_count"))
+    counts = incidents.groupBy(normalized_address("location").alias("address")).agg(F.count(F.lit(1)).alias("crime_count"))
     ranked = rank_within(counts, [F.col("crime_count").desc()], ties="rank", k=k)
     return ranked.select("address", "crime_count", F.col("rank").cast("int"))
 
@@ -171,7 +189,7 @@ def top_addresses(incidents: DataFrame, k: int = 20) -> DataFrame:
 def area_name_variants(incidents: DataFrame) -> DataFrame:
     """Per area: how many exact spellings its name has, the spellings, and the canonical name
     (most frequent trimmed upper-case form, ties to the smallest text)."""
-    spellings = incidents.groupBy("area", "area_name").agg(N.alias("n"))
+    spellings = incidents.groupBy("area", "area_name").agg(F.count(F.lit(1)).alias("n"))
     variants = spellings.groupBy("area").agg(
         F.count("area_name").alias("variant_count"),
         F.array_sort(F.collect_list("area_name")).alias("names"),
@@ -194,7 +212,7 @@ def incident_counts_rollup(incidents: DataFrame) -> DataFrame:
     """
     rows = incidents.where(F.col("date_rptd").isNotNull()).withColumn("year", F.year("date_rptd"))
     agg = rows.rollup("area", "year", "crm_cd").agg(
-        N.alias("crime_count"), F.grouping_id().alias("_gid")
+        F.count(F.lit(1)).alias("crime_count"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
@@ -209,12 +227,9 @@ def mocode_frequencies(incidents: DataFrame) -> DataFrame:
     aggregation, and divided by the number of rows with codes.
     """
     rows = incidents.where(F.col("mocodes").isNotNull()).select(mocode_set("mocodes").alias("codes"))
-    counts = rows.select(F.explode("codes").alias("mocode")).groupBy("mocode").agg(N.alias("incident_count"))
-    total = rows.agg(N.alias("total"))
-    # One-row total: a proven bound for the broadcast.
-    return counts.join(F.broadcast(total)).select(
-        "mocode", "incident_count", (F.col("incident_count") / F.col("total")).alias("share")
-    )
+    counts = rows.select(F.explode("codes").alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("incident_count"))
+    total = rows.agg(F.count(F.lit(1)).alias("total")).scalar()
+    return counts.select("mocode", "incident_count", (F.col("incident_count") / total).alias("share"))
 
 
 def mocode_pairs(incidents: DataFrame, k: int = 100) -> DataFrame:
@@ -235,6 +250,6 @@ def mocode_pairs(incidents: DataFrame, k: int = 100) -> DataFrame:
         )
     )
     exploded = rows.select(F.explode(pairs).alias("p")).select("p.mocode_a", "p.mocode_b")
-    counts = exploded.groupBy("mocode_a", "mocode_b").agg(N.alias("row_count"))
+    counts = exploded.groupBy("mocode_a", "mocode_b").agg(F.count(F.lit(1)).alias("row_count"))
     ranked = rank_within(counts, [F.col("row_count").desc()], ties="rank", k=k)
     return ranked.select("mocode_a", "mocode_b", "row_count", F.col("rank").cast("int"))
