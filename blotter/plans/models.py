@@ -1,7 +1,7 @@
 """Learned and forecast views of the incidents: arrest outcome, crime type from modus
 operandi, and monthly counts ahead.
 
-The two classifiers are Spark ML pipelines, trained and applied across the
+The two classifiers are Spark ML models, trained and applied across the
 cluster (feature indexing, sparse one-hot vectors, iterative optimisation by
 distributed aggregation); nothing is collected to the driver but the fitted
 coefficients. The forecast is closed-form least squares computed with
@@ -77,15 +77,22 @@ def arrest_outcome_model(incidents: DataFrame, train_until_year: int = 2021, sco
     return scored.select("dr_no", "status", vector_to_array("probability")[1].alias("arrest_probability"))
 
 
-def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021) -> DataFrame:
+REG_GRID = (0.001, 0.01, 0.1, 1.0)
+
+
+def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021, reg_grid: tuple[float, ...] = REG_GRID) -> DataFrame:
     """Predict an incident's crime code from its modus operandi codes.
 
-    A multinomial naive Bayes model over the set of codes in each report is
-    trained on incidents with codes reported up to `train_until_year`, and
-    applied to those reported later. Returns dr_no, the actual crm_cd, the
-    predicted_crm_cd and its probability.
+    A regularised multinomial logistic regression over the set of codes in each
+    report (binary bag of codes). The regularisation strength is chosen on the
+    last training year held out (trained on the years before it), then the
+    model is refitted on all reports up to `train_until_year` and applied to
+    those reported later. Strong regularisation falls back to the class
+    priors, so where the codes carry little signal the model still does no
+    worse than guessing the most frequent code. Returns dr_no, the actual
+    crm_cd, the predicted_crm_cd and its probability.
     """
-    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
     from pyspark.ml.functions import vector_to_array
 
@@ -94,10 +101,24 @@ def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021)
     year = F.year("date_rptd")
     train = rows.where(year <= train_until_year)
     test = rows.where(year > train_until_year)
-    indexer = StringIndexer(inputCol="crm_cd", outputCol="label").fit(train)
+    indexer = StringIndexer(inputCol="crm_cd", outputCol="label", handleInvalid="skip").fit(train)
     vectorizer = CountVectorizer(inputCol="codes", outputCol="features", minDF=2.0, binary=True).fit(train)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
-    model = nb.fit(vectorizer.transform(indexer.transform(train)))
+    prepared = vectorizer.transform(indexer.transform(train)).select("features", "label", year.alias("year")).persist()
+
+    def fit(data, reg):
+        lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg, maxIter=50)
+        return lr.fit(data)
+
+    fit_part = prepared.where(F.col("year") < train_until_year)
+    held_out = prepared.where(F.col("year") == train_until_year)
+    best_reg, best_acc = reg_grid[-1], -1.0
+    for reg in reg_grid:
+        scored = fit(fit_part, reg).transform(held_out)
+        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+        if acc > best_acc:
+            best_reg, best_acc = reg, acc
+    model = fit(prepared, best_reg)
+    prepared.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_crm_cd", labels=indexer.labels)
     predicted = decode.transform(model.transform(vectorizer.transform(test)))
     return predicted.select(
