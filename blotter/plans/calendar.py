@@ -16,6 +16,7 @@ from pyspark.sql import Window
 
 from blotter.functions import hour_of, is_clock_time
 from blotter.operators.ranking import rank_within
+from blotter.session import materialize
 
 
 
@@ -73,7 +74,9 @@ def crime_type_yoy_change(incidents: DataFrame) -> DataFrame:
     small aggregate, so a missing year gives NULL rather than an older year.
     """
     d = F.col("date_rptd")
-    counts = incidents.where(d.isNotNull()).groupBy("crm_cd", F.year(d).alias("year")).agg(F.count(F.lit(1)).alias("crime_count"))
+    counts = materialize(
+        incidents.where(d.isNotNull()).groupBy("crm_cd", F.year(d).alias("year")).agg(F.count(F.lit(1)).alias("crime_count"))
+    )
     prev = counts.select(
         "crm_cd", (F.col("year") + 1).alias("year"), F.col("crime_count").alias("prev_count")
     )
@@ -85,12 +88,15 @@ def crime_type_yoy_change(incidents: DataFrame) -> DataFrame:
 def daily_counts_filled(incidents: DataFrame, date_col: str = "date_rptd") -> DataFrame:
     """One row per area and calendar day from its first to its last report date, 0 on empty days.
 
-    Daily counts are aggregated first; the day range of each area is then
-    generated with `sequence` and left-joined to them. Both sides hold one row
-    per area-day, so the join never sees raw incidents.
+    Daily counts are aggregated first and materialized (they are read twice);
+    the day range of each area is then generated with `sequence` and
+    left-joined to them. Both sides hold one row per area-day, so the join
+    never sees raw incidents.
     """
     d = F.col(date_col)
-    daily = incidents.where(d.isNotNull()).groupBy("area", d.alias("day")).agg(F.count(F.lit(1)).alias("crime_count"))
+    daily = materialize(
+        incidents.where(d.isNotNull()).groupBy("area", d.alias("day")).agg(F.count(F.lit(1)).alias("crime_count"))
+    )
     spans = daily.groupBy("area").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = spans.select("area", F.explode(F.sequence("first", "last")).alias("day"))
     return days.join(daily, ["area", "day"], "left").select(

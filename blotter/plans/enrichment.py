@@ -18,6 +18,7 @@ from blotter.functions import is_located
 from blotter.operators.joins import join_lookup
 from blotter.operators.nearest import nearest_site
 from blotter.operators.ranking import rank_within
+from blotter.session import materialize
 
 SIDES = ("richest", "poorest")
 
@@ -162,7 +163,9 @@ def extreme_income_zips(incidents: DataFrame, geocodes: DataFrame, zip_income: D
 
 def descent_extreme_zips(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame, side: str, year: int = 2015, k: int = 3) -> DataFrame:
     """Victims by descent pooled over the k richest (or poorest) ZIPs of one report year."""
-    counts = descent_zip_counts(incidents, geocodes, zip_income, year)
+    # The counts feed both the ZIP ranking and the pooled sum; checkpointing the
+    # (small, aggregated) table once keeps the incidents from being scanned twice.
+    counts = materialize(descent_zip_counts(incidents, geocodes, zip_income, year))
     chosen = extreme_zips(counts, k).where(F.col("side") == side)
     result = descent_at_extreme_zips(counts, chosen)
     return result.select("vict_descent", "descent", "victim_count").orderBy(F.col("victim_count").desc(), "vict_descent")
@@ -178,7 +181,7 @@ def descent_poorest_zips(incidents: DataFrame, geocodes: DataFrame, zip_income:
 
 def descent_extreme_zips_every_year(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame, k: int = 3) -> DataFrame:
     """The richest-versus-poorest comparison for every report year at once, in one pass."""
-    counts = descent_zip_counts(incidents, geocodes, zip_income, None)
+    counts = materialize(descent_zip_counts(incidents, geocodes, zip_income, None))
     return descent_at_extreme_zips(counts, extreme_zips(counts, k))
 
 

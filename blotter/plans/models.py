@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import age_band, is_arrest, mocode_set, part_of_day, weapon_category
+from blotter.session import materialize
 
 CATEGORICAL_FEATURES = ("crm_cd", "area_text", "premis_cd", "weapon_category", "vict_sex", "vict_descent", "age_band", "part_of_day")
 
@@ -139,7 +140,7 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6, history_month
     fitted trend part) and season (the month-of-year effect).
     """
     d = F.col("date_rptd")
-    monthly = (
+    monthly = materialize(
         incidents.where(d.isNotNull())
         .groupBy("area", (F.year(d) * 12 + F.month(d) - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -158,6 +159,7 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6, history_month
     denom = F.col("k") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("k"))
+    hist = materialize(hist)
     resid = hist.join(fit.select("area", "slope", "intercept"), "area").withColumn(
         "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
     )

@@ -224,12 +224,18 @@ def mocode_frequencies(incidents: DataFrame) -> DataFrame:
     """How many incidents mention each modus operandi code, and their share of incidents with codes.
 
     Codes are exploded per row (a row lists a handful), counted with partial
-    aggregation, and divided by the number of rows with codes.
+    aggregation, and divided by the number of rows with codes, which the same
+    aggregate counts.
     """
     rows = incidents.where(F.col("mocodes").isNotNull()).select(mocode_set("mocodes").alias("codes"))
-    counts = rows.select(F.explode("codes").alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("incident_count"))
-    total = rows.agg(F.count(F.lit(1)).alias("total")).scalar()
-    return counts.select("mocode", "incident_count", (F.col("incident_count") / total).alias("share"))
+    # Each row also contributes one NULL element, whose count is the number of rows,
+    # so codes and the row total come out of a single aggregate over one scan.
+    marked = rows.select(F.explode(F.concat("codes", F.array(F.lit(None).cast("string")))).alias("mocode"))
+    counts = marked.groupBy("mocode").agg(F.count(F.lit(1)).alias("incident_count"))
+    # The window spans the aggregated codes (one row per distinct code), not incidents.
+    total = F.max(F.when(F.col("mocode").isNull(), F.col("incident_count"))).over(Window.partitionBy())
+    shares = counts.withColumn("share", F.col("incident_count") / total)
+    return shares.where(F.col("mocode").isNotNull())
 
 
 def mocode_pairs(incidents: DataFrame, k: int = 100) -> DataFrame:

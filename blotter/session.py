@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder; never reused between runs."""
     return f"{shared_dir(spark)}/blotter-output/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and keep it in the shared checkpoint folder, cutting its lineage.
+
+    Used for small aggregated tables that a plan reads more than once, so the
+    raw data behind them is scanned a single time, and for iterative steps, so
+    a lost executor recomputes one step instead of the whole history.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
