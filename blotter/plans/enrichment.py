@@ -231,7 +231,7 @@ def nearest_zip_for_ungeocoded(incidents: DataFrame, geocodes: DataFrame) -> Dat
     """Located incidents with no geocode row at their exact point, given the ZIP of the nearest
     geocoded point (great-circle distance; ties to the smallest ZIP text) and the distance.
 
-    The reference points grow with the data, so the nearest search switches to
+    Geocoded points grow with the data, so the nearest search switches to
     its grid strategy when they are too many to ship to every task.
     """
     geo = parsed_geocodes(geocodes)
