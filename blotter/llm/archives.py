@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+INDEX_COLUMNS = ["id", "file", "offset", "length", "url", "payload_digest", "payload_bytes", "record_type", "refers_to"]
 INDEX_SCHEMA = (
     "id {id}, file string, offset long, length long, url string, payload_digest string, payload_bytes long, "
     "record_type string, refers_to {id}"
@@ -43,14 +44,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     spark = pages.sparkSession
     id_type = pages.schema[id_col].dataType.simpleString()
     body = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    keyed = pages.select(F.col(id_col).alias("id"), F.sha1(body).alias("digest"), F.octet_length(body).alias("size")).where(
-        (F.col("size") >= min_revisit_bytes) & F.col("id").isNotNull()
-    )
-    originals = keyed.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    sized = pages.where((F.octet_length(body) >= min_revisit_bytes) & F.col(id_col).isNotNull())
+    keyed = sized.select(F.col(id_col).alias("id"), F.sha1(body).alias("digest"))
+    counted = keyed.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n"))
+    originals = counted.where("n > 1").drop("n")
     revisits = keyed.join(originals, "digest").where("id != refers_to").select("id", "refers_to").distinct()
-    rows = pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), body.alias("payload"))
-    index = f"{folder}/index"
-    written = rows.join(revisits, "id", "left").mapInArrow(_writer(f"{folder}/records"), INDEX_SCHEMA.format(id=id_type))
+    url = F.coalesce(F.col(url_col), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), body.alias("payload"))
+    index, schema = f"{folder}/index", INDEX_SCHEMA.format(id=id_type)
+    written = rows.join(revisits, "id", "left").mapInArrow(_writer(f"{folder}/records"), schema)
     written.write.parquet(index)
     return spark.read.parquet(index)
 
@@ -114,7 +116,7 @@ def _writer(folder: str):
                 file, at, length, url, digest, size, kind = map(pa.array, zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), file, at, length, url, digest, size, kind, batch.column("refers_to")],
-                    names=["id", "file", "offset", "length", "url", "payload_digest", "payload_bytes", "record_type", "refers_to"],
+                    names=INDEX_COLUMNS,
                 )
         if out:
             out.close()

@@ -147,7 +147,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     each sent to all tasks and searched for in one scan of the documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).distinct().where("text is not null")
+    items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
+    items = items.where("text is not null").distinct()
     blocks = max(1, -(-items.count() // items_at_once))
     types = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     names = [id_col, item_id_col, "first_word", "n_words", "bits_apart", "similarity"]

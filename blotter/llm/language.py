@@ -65,7 +65,9 @@ def windows_of(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), counts
 
 
-def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang", max_rows: int = 3000) -> LanguageModel | None:
+def train(
+    labelled: DataFrame, text_col: str = "text", language_col: str = "lang", max_rows: int = 3000
+) -> LanguageModel | None:
     """Fit a network on at most `max_rows` rows whose text and language are not NULL; None if there are none."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
     sample = bounded_sample(usable, text_col, max_rows).select(text_col, language_col).toArrow()
@@ -73,7 +75,9 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     return fit(texts, sample.column(1).to_pylist())
 
 
-def fit(texts: list[bytes], languages: list[str], epochs: int = 4, per_text: int = 3, seed: int = 3) -> LanguageModel | None:
+def fit(
+    texts: list[bytes], languages: list[str], epochs: int = 4, per_text: int = 3, seed: int = 3
+) -> LanguageModel | None:
     """Adam on the cross-entropy of single windows, up to `per_text` of each text."""
     names = sorted(set(languages))
     if not names:
@@ -155,4 +159,5 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         return pd.DataFrame({"lang_pred": names, "lang_score": scores})
 
     kept = docs.drop("lang_pred", "lang_score")
-    return kept.withColumn("_found", identified(F.col(text_col))).select(*[F.col(f"`{c}`") for c in kept.columns], "_found.*")
+    own = [F.col(f"`{c}`") for c in kept.columns]
+    return kept.withColumn("_found", identified(F.col(text_col))).select(*own, "_found.*")

@@ -61,7 +61,9 @@ class WordEncoder:
         split = [[] if i in whole else b.split() for i, b in enumerate(lower)]
         self._learn(set().union(*split))
         get = self.known.__getitem__
-        return [self._encode([texts[i]])[0] if i in whole else b"".join(map(get, words)) for i, words in enumerate(split)]
+        return [
+            self._encode([texts[i]])[0] if i in whole else b"".join(map(get, words)) for i, words in enumerate(split)
+        ]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

@@ -144,4 +144,5 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
         return pd.DataFrame([model.score(t) for t in texts], columns=names)
 
     kept = docs.drop(*[n for n in names if n != text_col])
-    return kept.withColumn("_scored", scored(F.col(text_col))).select(*[F.col(f"`{c}`") for c in kept.columns], "_scored.*")
+    own = [F.col(f"`{c}`") for c in kept.columns]
+    return kept.withColumn("_scored", scored(F.col(text_col))).select(*own, "_scored.*")

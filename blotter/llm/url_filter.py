@@ -44,12 +44,18 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """Text of the longest rule that fits, or NULL. For lists of up to some hundred rules."""
-    found = F.lit(None).cast("string")
-    for rule in sorted(rules, key=lambda r: (len(r.text), r.text)):
-        fits = ((host == rule.host) | F.endswith(host, F.lit("." + rule.host))) & F.startswith(path, F.lit(rule.path))
-        found = F.when(fits, F.lit(rule.text)).otherwise(found)
-    return found
+    """The longest rule that fits, as a struct of `verdict` and `text`, or NULL. For lists of up to some hundred rules."""
+    if not rules:
+        return F.lit(None).cast("struct<verdict string, text string>")
+    fields = ("verdict", "text", "host", "path")
+    longest_first = sorted(rules, key=lambda r: (-len(r.text), r.text))
+    known = F.array(*[F.struct(*[F.lit(getattr(r, f)).alias(f) for f in fields]) for r in longest_first])
+
+    def fits(rule: Column) -> Column:
+        below = F.endswith(F.concat(F.lit("."), host), F.concat(F.lit("."), rule.host))
+        return below & F.startswith(path, rule.path)
+
+    return F.get(F.filter(known, fits), F.lit(0))
 
 
 def entropy(text: Column) -> Column:
@@ -133,12 +139,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", max_row
     host, path = url_parts(F.col(url_col))
     kept = [F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(pages.columns)]
     urls = pages.select(*kept, F.col(url_col).alias("url"), host.alias("host"), path.alias("path"))
-    verdicts = {r.text: r.verdict for r in rules}
-    urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    by_rule = F.lit(None).cast("string")
-    for text, verdict in verdicts.items():
-        by_rule = F.when(F.col("rule") == text, F.lit(verdict)).otherwise(by_rule)
-    urls = urls.withColumn("by_rule", by_rule)
+    rule = matching_rule(F.col("host"), F.col("path"), rules)
+    urls = urls.withColumn("match", rule).withColumns({"rule": F.col("match.text"), "by_rule": F.col("match.verdict")}).drop("match")
     blocked = F.when(F.col("by_rule") == "block", 1.0).when(F.col("by_rule") == "allow", 0.0)
     model = train(urls.withColumn("blocked", blocked), max_rows)
     if model:
