@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import archives, decontaminate, language, near_duplicates, packing, repeats, toxicity, url_filter
+from blotter.llm import archives, decontaminate, language, near_duplicates, packing, repeats, top_k, toxicity, url_filter
 from blotter.llm.sampling import crc32_of
 from blotter.session import output_dir
 
@@ -45,7 +45,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that restate a benchmark item, with the passage and its similarity."""
-    return decontaminate.contaminated_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return decontaminate.contaminated_passages(docs, benchmark)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth vector, in steps of 1/64.
+
+    Vectors that are NULL or hold a component that is NULL or not finite take no part.
+    """
+    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
+    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return top_k.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
