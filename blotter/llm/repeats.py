@@ -20,6 +20,7 @@ hand, so a passage that very many documents share needs no more memory.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -47,25 +48,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
-    source = docs.select(
-        F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("body")
-    )
+    body = F.col(text_col).cast("binary").alias("body")
+    source = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), body)
     long_enough = source.where(F.octet_length("body") >= min_bytes).drop("id")
-    phrases = long_enough.mapInArrow(
-        _phrase_scan(min_bytes), "following long, context long, doc long, first int, last int, times int"
-    )
-    compared = materialize(
-        phrases.repartition("following")
-        .sortWithinPartitions("following", "context")
-        .mapInArrow(_compare_phrases, "doc long, first int, last int, repeated boolean, edge boolean")
-    )
-    edges = compared.where("edge").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
-    positions = long_enough.join(edges, "doc").mapInArrow(_edge_scan(min_bytes), "hash long, doc long, first int")
-    single = (
-        positions.repartition("hash")
-        .sortWithinPartitions("hash")
-        .mapInArrow(_repeated_positions, "doc long, first int, last int")
-    )
+    compared = _finish(_ordered_phrases(long_enough, min_bytes))
+    single = _finish(_ordered_positions(long_enough, compared, min_bytes))
     runs = compared.where("repeated").select("doc", "first", "last").unionByName(single)
     spans = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -74,6 +61,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
+def _ordered_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Phrases that repeat whole, and edges of repeats."""
+    phrases = texts.mapInArrow(
+        _phrase_scan(min_bytes), "following long, context long, doc long, first int, last int, times int"
+    )
+    ordered = phrases.repartition("following").sortWithinPartitions("following", "context")
+    return ordered.mapInArrow(_compare_phrases, "doc long, first int, last int, repeated boolean, edge boolean")
+
+
+def _ordered_positions(texts: DataFrame, compared: DataFrame, min_bytes: int) -> DataFrame:
+    """Single positions under edges whose string repeats."""
+    edges = compared.where("edge").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
+    positions = texts.join(edges, "doc").mapInArrow(_edge_scan(min_bytes), "hash long, doc long, first int")
+    ordered = positions.repartition("hash").sortWithinPartitions("hash")
+    return ordered.mapInArrow(_repeated_positions, "doc long, first int, last int")
+
+
+def _finish(step: DataFrame) -> DataFrame:
+    """Keep a step's result and let go of its shuffle files.
+
+    Executors delete them when the driver's garbage collector meets the plan
+    that made them. Asked for here, as the next step needs the disk.
+    """
+    kept = materialize(step)
+    del step
+    gc.collect()
+    kept.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xFF51AFD7ED558CCD)
     return x ^ (x >> np.uint64(33))
