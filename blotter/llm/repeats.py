@@ -20,16 +20,17 @@ hand, so a passage that very many documents share needs no more memory.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import materialize
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 GRAM = 8
 BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -51,10 +52,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     body = F.col(text_col).cast("binary").alias("body")
     source = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), body)
     long_enough = source.where(F.octet_length("body") >= min_bytes).drop("id")
-    compared = _finish(_ordered_phrases(long_enough, min_bytes))
-    single = _finish(_ordered_positions(long_enough, compared, min_bytes))
+    with _shuffle_files_deleted(docs.sparkSession):
+        compared = materialize(_ordered_phrases(long_enough, min_bytes))
+        single = materialize(_ordered_positions(long_enough, compared, min_bytes))
     runs = compared.where("repeated").select("doc", "first", "last").unionByName(single)
-    spans = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = _by_document(runs, "runs")
     id_type = docs.schema[id_col].dataType.simpleString()
     return source.join(spans, "doc", "left").mapInArrow(
         _cut(min_bytes, id_col), f"`{id_col}` {id_type}, n_bytes long, kept binary, n_removed long, n_spans long"
@@ -72,23 +74,28 @@ def _ordered_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _ordered_positions(texts: DataFrame, compared: DataFrame, min_bytes: int) -> DataFrame:
     """Single positions under edges whose string repeats."""
-    edges = compared.where("edge").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
+    known = F.when(F.col("repeated"), -1).otherwise(1)  # a phrase that repeats whole only serves to compare with
+    edges = compared.where("edge").select("doc", (F.col("first") + 1) * known, "last").toDF("doc", "first", "last")
+    edges = _by_document(edges, "edges")
     positions = texts.join(edges, "doc").mapInArrow(_edge_scan(min_bytes), "hash long, doc long, first int")
     ordered = positions.repartition("hash").sortWithinPartitions("hash")
     return ordered.mapInArrow(_repeated_positions, "doc long, first int, last int")
 
 
-def _finish(step: DataFrame) -> DataFrame:
-    """Keep a step's result and let go of its shuffle files.
+def _by_document(ranges: DataFrame, name: str) -> DataFrame:
+    """Ranges of each document as one list; dealt out first, as lists begun in many tasks are larger than their rows."""
+    return ranges.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias(name))
 
-    Executors delete them when the driver's garbage collector meets the plan
-    that made them. Asked for here, as the next step needs the disk.
-    """
-    kept = materialize(step)
-    del step
-    gc.collect()
-    kept.sparkSession.sparkContext._jvm.System.gc()
-    return kept
+
+@contextmanager
+def _shuffle_files_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query run here when it ends, as the next one needs the disk."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -236,15 +243,15 @@ def _ranges(value: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
 
 def _edge_scan(min_bytes: int):
     def emit(pieces):
-        docs, offsets, bodies, first, last = zip(*pieces)
+        docs, offsets, bodies, first, last, asked = zip(*pieces)
         t = _Text(bodies)
         move = t.starts - np.array(offsets)
         piece = np.repeat(np.arange(len(pieces)), [len(x) for x in first])
         which, at = _expand(np.concatenate(first) + move[piece], np.concatenate(last) + move[piece])
         piece = piece[which]
+        place = np.where(np.concatenate(asked)[which], at - move[piece], -1)
         return _table(
-            hash=t.hashes(at, at + min_bytes).view(np.int64), doc=np.array(docs)[piece],
-            first=(at - move[piece]).astype(np.int32),
+            hash=t.hashes(at, at + min_bytes).view(np.int64), doc=np.array(docs)[piece], first=place.astype(np.int32)
         )
 
     def scan(batches):
@@ -253,10 +260,13 @@ def _edge_scan(min_bytes: int):
         for batch in batches:
             for doc, body, edges in zip(batch.column("doc").to_pylist(), batch.column("body"), batch.column("edges")):
                 body = body.as_py()
-                first, last = _ranges(edges)
+                signed, last = _ranges(edges)
+                order = np.argsort(np.abs(signed), kind="stable")
+                first, last, asked = np.abs(signed[order]) - 1, last[order], signed[order] > 0
                 for a in range(0, len(first), 1000):  # only the text under the edges, in pieces
-                    low, high = int(first[a]), int(last[a : a + 1000].max()) + min_bytes
-                    pieces.append((doc, low, body[low:high], first[a : a + 1000], last[a : a + 1000]))
+                    some = slice(a, a + 1000)
+                    low, high = int(first[a]), int(last[some].max()) + min_bytes
+                    pieces.append((doc, low, body[low:high], first[some], last[some], asked[some]))
                     size += high - low
                     if size >= BLOCK_BYTES:
                         yield emit(pieces)
@@ -270,7 +280,7 @@ def _edge_scan(min_bytes: int):
 def _repeated_positions(batches):
     for c, low, high in _with_neighbours(batches):
         same = np.r_[False, c["hash"][1:] == c["hash"][:-1], False]
-        at = low + np.flatnonzero((same[:-1] | same[1:])[low:high])
+        at = low + np.flatnonzero(((same[:-1] | same[1:]) & (c["first"] >= 0))[low:high])
         if len(at):
             yield _table(doc=c["doc"][at], first=c["first"][at], last=c["first"][at])
 
