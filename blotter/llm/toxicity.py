@@ -85,7 +85,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(table.column("text").to_pylist(), table.column("label").to_pylist())
 
 
-def fit(texts: list[str], labels: list[int], max_words: int = 20_000, epochs: int = 150, step: float = 0.2) -> ToxicityModel:
+def fit(
+    texts: list[str], labels: list[int], max_words: int = 20_000, epochs: int = 150, step: float = 0.2
+) -> ToxicityModel:
     """Minimise the cross-entropy of the documents' noisy-or by Adam.
 
     Words take part whose share among toxic and other documents differs by more
@@ -94,21 +96,25 @@ def fit(texts: list[str], labels: list[int], max_words: int = 20_000, epochs: in
     y = np.array(labels, float)
     if len(set(labels)) < 2:
         return ToxicityModel({}, 5.0 if labels and labels[0] else -12.0)
-    bags = [[{f for w in WORD.findall(s.lower()) for f in features(w)} for s in SENTENCE_END.split(t) if s] or [set()] for t in texts]
     toxic, other = Counter(), Counter()
-    for bag, label in zip(bags, labels):
-        (toxic if label else other).update(set().union(*bag))
+    for text, label in zip(texts, labels):
+        (toxic if label else other).update({f for w in set(WORD.findall(text.lower())) for f in features(w)})
     chi = _chi_square(toxic, other, int(y.sum()), int((1 - y).sum()))
     words = sorted((w for w in chi if chi[w] >= MIN_CHI_SQUARE), key=lambda w: (-chi[w], w))[:max_words]
     index = {w: i for i, w in enumerate(words)}
-    owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    hits = [(s, index[w]) for s, found in enumerate(x for b in bags for x in b) for w in found if w in index]
+    owner, hits = [], []
+    for bag, text in enumerate(texts):
+        for sentence in [s for s in SENTENCE_END.split(text) if s] or [""]:
+            found = {f for w in WORD.findall(sentence.lower()) for f in features(w) if f in index}
+            hits += [(len(owner), index[f]) for f in sorted(found)]
+            owner.append(bag)
+    owner = np.array(owner)
     row, col = np.array(hits, np.int64).reshape(-1, 2).T
     parameters = np.append(np.zeros(len(words)), -5.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for t in range(1, epochs + 1):
         logits = parameters[-1] + np.bincount(row, parameters[col], len(owner))
-        safe = np.bincount(owner, np.logaddexp(0, logits), len(bags))  # -log P(no toxic sentence)
+        safe = np.bincount(owner, np.logaddexp(0, logits), len(texts))  # -log P(no toxic sentence)
         pull = np.where(y == 1, -1 / np.maximum(np.expm1(np.minimum(safe, 500)), 1e-3), 1.0)
         slope = pull[owner] / (1 + np.exp(-logits))
         gradient = np.append(np.bincount(col, slope[row], len(words)) + SHRINK * parameters[:-1], slope.sum())
@@ -124,7 +130,8 @@ def _chi_square(toxic: Counter, other: Counter, n_toxic: int, n_other: int) -> d
         a, b = toxic[w], other[w]
         if a + b >= MIN_DOCUMENTS:
             cross = a * (n_other - b) - b * (n_toxic - a)
-            out[w] = cross * cross * (n_toxic + n_other) / (n_toxic * n_other * (a + b) * max(1, n_toxic + n_other - a - b))
+            total = n_toxic + n_other
+            out[w] = cross * cross * total / (n_toxic * n_other * (a + b) * max(1, total - a - b))
     return out
 
 
