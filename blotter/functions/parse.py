@@ -38,13 +38,13 @@ def integer(text: ColumnLike) -> Column:
     `07` gives 7, `-1` gives -1; `3.7`, empty text and out-of-range values give NULL.
     """
     c = as_column(text)
-    return F.when(c.rlike(INTEGER_SHAPE), F.regexp_extract(c, INTEGER_SHAPE, 1).try_cast("int"))
+    return F.when(c.rlike(INTEGER_SHAPE), c.try_cast("int"))  # the cast skips outer white space
 
 
 def decimal(text: ColumnLike) -> Column:
     """Double written as a plain decimal number (`34.05`, `-118.2437`, `0`); otherwise NULL."""
     c = as_column(text)
-    return F.when(c.rlike(DECIMAL_SHAPE), F.regexp_extract(c, DECIMAL_SHAPE, 1).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_SHAPE), c.try_cast("double"))
 
 
 def currency(text: ColumnLike) -> Column:

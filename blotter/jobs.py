@@ -2,21 +2,23 @@
 
 The folder holds `reports_archive`, `reports_current`, `geocodes`,
 `zip_income` and `police_stations` as Parquet (see `blotter.sources`). Each job
-reads what it needs, runs one analysis and returns its result as a lazy
-DataFrame; nothing is collected. Jobs that write tables put them in a new
-folder under the session's shared checkpoint folder and return what they
-wrote, read back.
+reads what it needs, runs one analysis and returns its result as a DataFrame;
+some run Spark jobs before they return. Jobs that write tables put them under
+the session's shared checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import calendar, enrichment, hotspots, ingest, models, profiles, stations, storage
-from blotter.session import output_dir
+from blotter.session import output_dir, table_dir
 from blotter.sources import read_archive, read_current, read_geocodes, read_police_stations, read_zip_income, table_path
 
+LOG = logging.getLogger(__name__)
 TYPED_SUBSET = ("dr_no", "date_rptd", "date_occ", "time_occ", "area", "crm_cd", "status", "lat", "lon")
 
 
@@ -28,13 +30,19 @@ def _incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Append and convert both extracts, write the typed incidents table, return it read back."""
-    return ingest.prepare_incidents(
+    """Append and convert both extracts, save the typed incidents table in place of an earlier one, return it read back.
+
+    The saved table's row count and column types are logged.
+    """
+    saved = ingest.prepare_incidents(
         spark,
         table_path(root, "reports_archive"),
         table_path(root, "reports_current"),
-        output_dir(spark, "incidents"),
+        table_dir(spark, "incidents", root),
     )
+    for row in ingest.table_profile(saved).collect():
+        LOG.info("incidents: %s", row.asDict())
+    return saved
 
 
 def incidents_table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +52,7 @@ def incidents_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def export_incidents_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed incidents written as a header-bearing CSV folder and read back with their types."""
-    return storage.export_csv(_incidents(spark, root), output_dir(spark, "incidents-csv"))
+    return storage.export_csv(_incidents(spark, root), table_dir(spark, "incidents-csv", root))
 
 
 def export_incidents_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +61,7 @@ def export_incidents_by_year(spark: SparkSession, root: str) -> DataFrame:
         "dr_no", "date_rptd", "date_occ", "time_occ", "area", "crm_cd", "premis_desc",
         "weapon_used_cd", "vict_descent", "status", "lat", "lon",
     )
-    written = storage.export_by_year(_incidents(spark, root).select(*cols), output_dir(spark, "incidents-by-year"))
+    written = storage.export_by_year(_incidents(spark, root).select(*cols), table_dir(spark, "incidents-by-year", root))
     return written.select("year", *cols)
 
 

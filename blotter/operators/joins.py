@@ -45,19 +45,16 @@ def join_with_strategy(
     on: Column | str | Sequence[str],
     how: str = "inner",
     strategy: str | None = None,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join under a strategy the caller picks; the rows are the same for every strategy.
 
     `strategy` is a Spark join hint for the right side: broadcast, merge
     (sort-merge), shuffle_hash or shuffle_replicate_nl; None lets Spark choose.
-    A broadcast is only requested when the right side is proven to hold at most
-    `max_broadcast_rows` rows; otherwise Spark chooses.
+    The named strategy is used whatever the sizes: name `broadcast` only for a
+    right side that fits every executor's memory (`join_lookup` checks that itself).
     """
     if strategy is None:
         return left.join(right, on=on, how=how)
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
-    if strategy == "broadcast" and not has_at_most(right, max_broadcast_rows):
-        return left.join(right, on=on, how=how)
     return left.join(right.hint(strategy), on=on, how=how)

@@ -99,7 +99,9 @@ def daily_counts_filled(incidents: DataFrame, date_col: str = "date_rptd") -> Da
     )
     spans = daily.groupBy("area").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = spans.select("area", F.explode(F.sequence("first", "last")).alias("day"))
-    return days.join(daily, ["area", "day"], "left").select(
+    counted = daily.select(F.col("area").alias("_area"), F.col("day").alias("_day"), "crime_count")
+    same = F.col("area").eqNullSafe(F.col("_area")) & (F.col("day") == F.col("_day"))  # unreadable areas are one group
+    return days.join(counted, same, "left").select(
         "area", "day", F.coalesce("crime_count", F.lit(0)).cast("long").alias("crime_count")
     )
 

@@ -24,6 +24,7 @@ from blotter.functions import (
 )
 from blotter.functions import integer
 from blotter.operators.ranking import rank_within
+from blotter.session import materialize
 from blotter.sources.delimited import fields_by_position
 from blotter.sources.extracts import REPORT_COLUMNS
 
@@ -189,7 +190,7 @@ def top_addresses(incidents: DataFrame, k: int = 20) -> DataFrame:
 def area_name_variants(incidents: DataFrame) -> DataFrame:
     """Per area: how many exact spellings its name has, the spellings, and the canonical name
     (most frequent trimmed upper-case form, ties to the smallest text)."""
-    spellings = incidents.groupBy("area", "area_name").agg(F.count(F.lit(1)).alias("n"))
+    spellings = materialize(incidents.groupBy("area", "area_name").agg(F.count(F.lit(1)).alias("n")))
     variants = spellings.groupBy("area").agg(
         F.count("area_name").alias("variant_count"),
         F.array_sort(F.collect_list("area_name")).alias("names"),
@@ -198,7 +199,8 @@ def area_name_variants(incidents: DataFrame) -> DataFrame:
     # Most frequent first, then the smallest text: max over (n, -text) is not expressible
     # for strings, so rank within the area instead.
     best = rank_within(canon, [F.col("n").desc(), F.col("canonical").asc()], partition_by=["area"], ties="row_number", k=1)
-    return variants.join(best.select("area", "canonical"), "area", "left").select(
+    named = best.select(F.col("area").alias("_area"), "canonical")
+    return variants.join(named, F.col("area").eqNullSafe(F.col("_area")), "left").select(
         "area", "variant_count", "names", "canonical"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,3 +62,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_dir(spark: SparkSession, table: str, source: str) -> str:
+    """The folder of a table that a job saves for one source folder; a new run of the job replaces its contents."""
+    shared = shared_dir(spark)
+    base = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None) or shared
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/blotter-tables/{table}-{key}"
