@@ -8,13 +8,23 @@ later stage, or a lost executor, never repeats an earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import decontaminate, near_duplicates, packing, repeats, toxicity
 from blotter.llm.jobs import tokenizer_file
 from blotter.session import output_dir
 
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a key that only rows of equal id and text share.
+
+    Ids may repeat or be NULL, so an id alone could drop another document's text or keep a bad one.
+    """
+    return docs.withColumn(ROW_KEY, F.struct(F.col("doc_id").alias("id"), F.md5("text").alias("text_md5")))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on `labels` does not find toxic."""
@@ -23,9 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates; a repeated row stays once."""
+    rows = _keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(
+        rows.select(ROW_KEY, "text"), id_col=ROW_KEY, shingle_words=4, max_bits=4
+    )
+    others = groups.where(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
+    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    once = rows.withColumn("_copy", copy).where("_copy = 1")
+    return once.join(others, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that restate no benchmark item."""
-    found = decontaminate.contaminated_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.contaminated_passages(rows.select(ROW_KEY, "text"), benchmark, id_col=ROW_KEY)
+    return rows.join(found.select(ROW_KEY).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
