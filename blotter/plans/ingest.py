@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import decimal, integer, report_date
-from blotter.sources.extracts import REPORT_COLUMNS, read_archive, read_current, read_extract
+from blotter.sources.extracts import REPORT_COLUMNS, read_archive, read_csv_extract, read_current, read_extract
 
 DATE_COLUMNS = ("date_rptd", "date_occ")
 INTEGER_COLUMNS = ("time_occ", "area", "vict_age")
@@ -63,16 +63,25 @@ def load_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents_from(read_archive(spark, root), read_current(spark, root))
 
 
-def prepare_incidents(spark: SparkSession, archive_path: str, current_path: str, output_path: str) -> DataFrame:
-    """Append both extracts, convert them, and write the typed incidents as Parquet.
+def save_incidents(archive: DataFrame, current: DataFrame, output_path: str) -> DataFrame:
+    """Append both raw extracts, convert them, and write the typed incidents as Parquet.
 
     The table at `output_path` is replaced. Returns the table read back from
     storage, so later steps start from the written files rather than repeating
     the conversion.
     """
-    incidents = incidents_from(read_extract(spark, archive_path), read_extract(spark, current_path))
-    incidents.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    incidents_from(archive, current).write.mode("overwrite").parquet(output_path)
+    return archive.sparkSession.read.parquet(output_path)
+
+
+def prepare_incidents(spark: SparkSession, archive_path: str, current_path: str, output_path: str) -> DataFrame:
+    """Save the typed incidents of two extracts stored as Parquet."""
+    return save_incidents(read_extract(spark, archive_path), read_extract(spark, current_path), output_path)
+
+
+def ingest_csv_exports(spark: SparkSession, archive_path: str, current_path: str, output_path: str) -> DataFrame:
+    """Save the typed incidents of two extracts as published, in headed comma-separated files."""
+    return save_incidents(read_csv_extract(spark, archive_path), read_csv_extract(spark, current_path), output_path)
 
 
 def table_profile(df: DataFrame) -> DataFrame:

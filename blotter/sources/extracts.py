@@ -8,9 +8,14 @@ ingest converts them once (see `blotter.plans.ingest`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from blotter.sources.delimited import read_csv
+
 # Column layout of both report extracts, in file order.
 REPORT_COLUMNS = (
     "dr_no",
@@ -90,6 +95,27 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_REPORT_SCHEMA).parquet(path)
 
 
+def column_name(header: str) -> str:
+    """A published header as a column name: `Date Rptd` is `date_rptd`, `AREA ` is `area`."""
+    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+
+
+def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read a report extract as published: a folder or file of comma-separated text with a header line in each file.
+
+    Columns are found by header, whatever their order, and unknown ones are
+    ignored; a missing one raises ValueError. Fields may hold line breaks, so a
+    file is read by one task: publish large extracts as many files. Empty fields are NULL.
+    """
+    lines = read_csv(spark, path, multiline=True)
+    headers = {column_name(h): h for h in reversed(lines.columns)}
+    missing = [c for c in REPORT_COLUMNS if c not in headers]
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    text = {c: F.nullif(F.col("`" + headers[c].replace("`", "``") + "`"), F.lit("")) for c in REPORT_COLUMNS}
+    return lines.select(*[text[f.name].try_cast(f.dataType).alias(f.name) for f in RAW_REPORT_SCHEMA])
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reports_archive")
 

@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.plans import ingest, storage
-from blotter.sources import RAW_REPORT_SCHEMA, REPORT_COLUMNS, fields_by_position
+from blotter.sources import RAW_REPORT_SCHEMA, REPORT_COLUMNS, fields_by_position, read_csv_extract
 from blotter.plans.profiles import street_day_parts_from_lines
 
 
@@ -34,6 +35,29 @@ def test_csv_round_trip_keeps_text_and_types(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)
 
 
+def test_published_csv_is_read_by_header(spark, tmp_path):
+    # Made-up export files for the test: columns in another order, one unknown, awkward text.
+    headers = {c: c.replace("_", " ").upper() for c in REPORT_COLUMNS}
+    texts = {"location": ' 1, "A" \\ST\nREAR  ', "premis_desc": "", "rpt_dist_no": "0335", "area": "07", "weapon_desc": 'x\\"'}
+    quoted = lambda t: '"' + t.replace('"', '""') + '"' if t else t
+    for folder, number in (("archive", "1"), ("current", "2")):
+        order = ["dr_no", "unknown", *sorted(REPORT_COLUMNS[1:])] if folder == "current" else list(REPORT_COLUMNS)
+        fields = {"dr_no": number, "unknown": "9", **texts}
+        lines = [",".join(headers.get(c, "Part 1-2") for c in order), ",".join(quoted(fields.get(c, "")) for c in order)]
+        (tmp_path / folder).mkdir()
+        for part in ("a.csv", "b.csv"):
+            (tmp_path / folder / part).write_text("\n".join(lines) + "\n")
+    saved = ingest.ingest_csv_exports(spark, *(f"{tmp_path}/{x}" for x in ("archive", "current", "incidents")))
+    expected = raw_row(1, **(texts | {"premis_desc": None, "area": 7}))
+    assert sorted(map(tuple, saved.collect()), key=str) == [expected] * 2 + [(2, *expected[1:])] * 2
+
+
+def test_published_csv_without_a_column_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("DR_NO,AREA\n1,7\n")  # made up for the test
+    with pytest.raises(ValueError, match="date_rptd"):
+        read_csv_extract(spark, str(tmp_path))
+
+
 def test_positional_lines_respect_quotes_and_headers(spark):
     # Made-up export lines for the test.
     header = ",".join(REPORT_COLUMNS)
