@@ -97,6 +97,18 @@ def test_emerging_hotspots_rise_above_their_baseline(spark, sf001):
         assert r["recent_count"] > r["expected_count"] and r["cell_ratio"] > r["neighbour_ratio"]
 
 
+def test_emerging_hotspots_find_a_planted_rise(spark):
+    # Made-up incidents: one cell is steady, one rises in the last three months, one date is mistyped.
+    rows = [(34.005, -118.005, 2020 + m // 12, m % 12 + 1, 20) for m in range(15)]
+    rows += [(34.505, -118.505, 2020 + m // 12, m % 12 + 1, 100 if m >= 12 else 20) for m in range(15)]
+    rows += [(34.005, -118.005, 2099, 1, 1)]
+    counted = spark.createDataFrame(rows, "lat double, lon double, y int, m int, n int")
+    day = F.make_date("y", "m", F.lit(15)).alias("date_rptd")
+    incidents = counted.select("lat", "lon", day, F.explode(F.sequence(F.lit(1), "n")))
+    found = hotspots.emerging_hotspots(incidents).collect()
+    assert [(r["recent_count"], r["baseline_count"]) for r in found] == [(300, 240)]
+
+
 def test_nearest_never_farther_than_assigned(spark, sf001):
     nearest = jobs.nearest_station_per_incident(spark, sf001).withColumnRenamed("distance_km", "near")
     assigned = jobs.assigned_station_per_incident(spark, sf001).where(F.col("distance_km").isNotNull())

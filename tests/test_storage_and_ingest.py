@@ -71,6 +71,13 @@ def test_positional_lines_respect_quotes_and_headers(spark):
     assert result == [("afternoon", 1, 1), ("night", 1, 2)]
 
 
+def test_number_of_files_does_not_follow_the_tasks(spark, tmp_path):
+    days = "date_add(date'2015-01-01', cast(id % 700 as int)) as date_rptd"
+    storage.export_by_year(spark.range(0, 7000, 1, 40).selectExpr("id as dr_no", days), f"{tmp_path}/t")
+    files = [str(f) for f in tmp_path.rglob("*.parquet") if f.is_file()]
+    assert len(files) == 2
+
+
 def test_export_by_year_partitions_and_reads_back(spark):
     rows = [raw_row(1, date_rptd="03/14/2015 12:00:00 AM"), raw_row(2, date_rptd="2015-03-14"), raw_row(3, date_rptd="01/01/2016 12:00:00 AM")]
     typed = ingest.typed_reports(spark.createDataFrame(rows, RAW_REPORT_SCHEMA)).select("dr_no", "date_rptd")
