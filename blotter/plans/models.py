@@ -25,7 +25,9 @@ def _feature_frame(incidents: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c).cast("string"), F.lit("none"))
 
     return incidents.select(
-        "*",
+        "dr_no",
+        "status",
+        "date_rptd",
         text("crm_cd").alias("f_crm_cd"),
         text("area").alias("f_area_text"),
         text("premis_cd").alias("f_premis_cd"),
@@ -65,7 +67,7 @@ def arrest_outcome_model(incidents: DataFrame, train_until_year: int = 2021, sco
     from pyspark.ml.functions import vector_to_array
 
     rows = _feature_frame(incidents.where(F.col("date_rptd").isNotNull()))
-    rows = rows.withColumn("label", is_arrest("status").cast("double"))
+    rows = materialize(rows.withColumn("label", is_arrest("status").cast("double")))  # each stage reads them again
     year = F.year("date_rptd")
     train = rows.where(year <= train_until_year)
     score = rows.where((year >= score_years[0]) & (year <= score_years[1]))
