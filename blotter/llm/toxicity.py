@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -74,22 +75,26 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     `labels` holds `id_col` and `label_col` (0 or 1; other rows are left out).
     Labels are sampled before texts are read, so at most `max_rows` of them are
-    broadcast to the scan of `docs`. With one label or none the model has no
-    words and scores everything as that label, or as not toxic.
+    broadcast to the scan of `docs`. Each sampled document counts for as many as
+    it stands for, so that scores follow the share of toxic documents among all
+    labels and not among the sampled ones. With one label or none the model has
+    no words and scores everything as that label, or as not toxic.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     halves = [bounded_sample(known.where(F.col("label") == y), "id", max_rows // 2) for y in (0, 1)]
-    chosen = F.broadcast(halves[0].unionByName(halves[1]))
+    chosen = halves[0].unionByName(halves[1])
+    n_all, n_chosen = ({r["label"]: r["count"] for r in t.groupBy("label").count().collect()} for t in (known, chosen))
+    stands_for = [n_all[y] / n_chosen[y] if y in n_chosen else 1.0 for y in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    table = texts.join(chosen, "id").select("text", "label").orderBy("text", "label").toArrow()
-    return fit(table.column("text").to_pylist(), table.column("label").to_pylist())
+    table = texts.join(F.broadcast(chosen), "id").select("text", "label").orderBy("text", "label").toArrow()
+    return fit(table.column("text").to_pylist(), table.column("label").to_pylist(), stands_for)
 
 
-def fit(
-    texts: list[str], labels: list[int], max_words: int = 20_000, epochs: int = 150, step: float = 0.2
-) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], stands_for: Sequence[float] = (1.0, 1.0), max_words: int = 20_000,
+        epochs: int = 150, step: float = 0.2) -> ToxicityModel:
     """Minimise the cross-entropy of the documents' noisy-or by Adam.
 
+    A document with label 0 or 1 counts in proportion to `stands_for` of that label.
     Words take part whose share among toxic and other documents differs by more
     than chance would give (a chi-square of `MIN_CHI_SQUARE`), strongest first.
     """
@@ -109,6 +114,8 @@ def fit(
             hits += [(len(owner), index[f]) for f in sorted(found)]
             owner.append(bag)
     owner = np.array(owner)
+    weight = np.where(y == 1, stands_for[1], stands_for[0])
+    weight = weight / weight.mean()
     row, col = np.array(hits, np.int64).reshape(-1, 2).T
     parameters = np.append(np.zeros(len(words)), -5.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -116,7 +123,7 @@ def fit(
         logits = parameters[-1] + np.bincount(row, parameters[col], len(owner))
         safe = np.bincount(owner, np.logaddexp(0, logits), len(texts))  # -log P(no toxic sentence)
         pull = np.where(y == 1, -1 / np.maximum(np.expm1(np.minimum(safe, 500)), 1e-3), 1.0)
-        slope = pull[owner] / (1 + np.exp(-logits))
+        slope = (weight * pull)[owner] / (1 + np.exp(-logits))
         gradient = np.append(np.bincount(col, slope[row], len(words)) + SHRINK * parameters[:-1], slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= step * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-9)

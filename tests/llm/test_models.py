@@ -54,3 +54,13 @@ def test_offending_sentence_is_found():
     p, worst, _ = model.score("Nothing here. What a grobnik you are. The end.")
     assert p > 0.5 and worst == "What a grobnik you are."
     assert model.score("Nothing here. The end.")[0] < 0.5
+
+
+def test_toxicity_does_not_depend_on_how_many_labels_are_sampled(spark):
+    """Made-up texts: a quarter of the documents with the word are toxic, but most of those in a balanced sample."""
+    rows = [(i, f"You grobnik number {i}." if i < 800 else f"A calm line {i}.", int(i < 200)) for i in range(2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for max_rows in (10_000, 400):
+        model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), max_rows=max_rows)
+        assert 0.15 < model.score("You grobnik number 5.")[0] < 0.35
+        assert model.score("A calm line.")[0] < 0.05
