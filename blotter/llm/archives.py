@@ -48,11 +48,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     keyed = sized.select(F.col(id_col).alias("id"), F.sha1(body).alias("digest"))
     counted = keyed.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n"))
     originals = counted.where("n > 1").drop("n")
-    revisits = keyed.join(originals, "digest").where("id != refers_to").select("id", "refers_to").distinct()
+    revisits = keyed.join(originals, "digest").where("id != refers_to").select("id", "digest", "refers_to").distinct()
     url = F.coalesce(F.col(url_col), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), body.alias("payload"))
+    rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), body.alias("payload"), F.sha1(body).alias("digest"))
     index, schema = f"{folder}/index", INDEX_SCHEMA.format(id=id_type)
-    written = rows.join(revisits, "id", "left").mapInArrow(_writer(f"{folder}/records"), schema)
+    written = rows.join(revisits, ["id", "digest"], "left").drop("digest").mapInArrow(_writer(f"{folder}/records"), schema)
     written.write.parquet(index)
     return spark.read.parquet(index)
 

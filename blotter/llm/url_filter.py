@@ -93,6 +93,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 FEATURES = ("url_length", "host_length", "path_length", "path_depth", "host_depth", "hyphens", "digit_ratio",
             "parameters", "url_entropy", "suffix_share", "suffix_blocked")
+BROADCAST_SUFFIXES = 100_000  # hosts without a dot are their own suffix, so there can be more
 
 
 @dataclass(frozen=True)
@@ -100,28 +101,40 @@ class UrlModel:
     """Trained trees with the suffix statistics they were trained on."""
 
     trees: PipelineModel
-    suffixes: DataFrame  # suffix, suffix_share, suffix_blocked; at most one row per training URL
+    suffixes: DataFrame  # suffix, suffix_share, suffix_blocked
+
+
+def suffix_statistics(urls: DataFrame) -> DataFrame:
+    """Each suffix's share of all `urls`, and of its labelled ones the blocked share, smoothed towards one half."""
+    suffix = F.substring_index("host", ".", -1).alias("suffix")
+    label = F.when(F.col("blocked").isin(0.0, 1.0), F.col("blocked"))
+    counts = materialize(urls.groupBy(suffix).agg(
+        F.count("*").alias("n"), F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0.0)).alias("blocked")
+    ))
+    size = counts.agg(F.sum("n").alias("urls"), F.count("*").alias("suffixes")).first()
+    statistics = counts.select(
+        "suffix",
+        (F.col("n") / F.lit(size.urls)).alias("suffix_share"),
+        ((F.col("blocked") + 10) / (F.col("labelled") + 20)).alias("suffix_blocked"),
+    )
+    return F.broadcast(statistics) if size.suffixes <= BROADCAST_SUFFIXES else statistics
 
 
 def with_suffixes(features: DataFrame, suffixes: DataFrame) -> DataFrame:
-    return features.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": 0.0, "suffix_blocked": 0.5})
+    return features.join(suffixes, "suffix", "left").fillna({"suffix_share": 0.0, "suffix_blocked": 0.5})
 
 
 def train(labelled: DataFrame, max_rows: int = 5000, trees: int = 10, depth: int = 4) -> UrlModel | None:
     """Fit trees on at most `max_rows` URLs; None unless both labels occur.
 
-    `labelled` has `url`, `host`, `path` and `blocked` (0.0 or 1.0; other rows
-    are left out). A suffix's share of blocked URLs is smoothed towards one half.
+    `labelled` has `url`, `host`, `path` and `blocked` (0.0 or 1.0; the trees do
+    not learn from other rows). Statistics of suffixes come from all rows.
     """
     usable = labelled.where(F.col("blocked").isin(0.0, 1.0)).select("url", "host", "path", "blocked")
     sample = materialize(lexical_features(bounded_sample(usable, "url", max_rows)).coalesce(1))
-    totals = sample.agg(F.count("*").alias("n"), F.countDistinct("blocked").alias("labels")).first()
-    if totals.labels < 2:
+    if sample.select("blocked").distinct().count() < 2:
         return None
-    suffixes = materialize(sample.groupBy("suffix").agg(
-        (F.count("*") / totals.n).alias("suffix_share"),
-        ((F.sum("blocked") + 10) / (F.count("*") + 20)).alias("suffix_blocked"),
-    ))
+    suffixes = suffix_statistics(labelled)
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
     data = stages[0].transform(with_suffixes(sample, suffixes)).select("features", "blocked")
     model = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=trees, maxDepth=depth, seed=11).fit(data)

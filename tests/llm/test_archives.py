@@ -39,6 +39,18 @@ def test_round_trip(spark, tmp_path):
     assert text.count(b"WARC/1.1\r\nWARC-Type: ") == len(pages)
 
 
+def test_one_id_on_several_payloads(spark, tmp_path):
+    """Made-up pages: of the three with id 1, two are copies of different pages and one is of none."""
+    a, b, c = ("a" * 1000, "b" * 1000, "c" * 1000)
+    pages = [(1, "u", a, "", ""), (1, "u", b, "", ""), (1, "u", c, "", ""), (2, "u", a, "", ""), (3, "u", b, "", "")]
+    folder = f"file://{tmp_path}/archive"
+    index = archives.write_archives(spark.createDataFrame(pages, SCHEMA), folder)
+    got = [(r.id, r.warc_digest, r.refers_to, r.payload and r.payload.decode()) for r in archives.read_records(index, folder).collect()]
+    sha = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    want = [(1, sha(a), 2, None), (1, sha(b), 3, None), (1, sha(c), None, c), (2, sha(a), None, a), (3, sha(b), None, b)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_neighbours_share_a_request(monkeypatch):
     monkeypatch.setattr(archives, "MAX_GAP", 10)
     monkeypatch.setattr(archives, "MAX_RANGE", 100)

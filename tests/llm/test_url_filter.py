@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from blotter.llm.url_filter import Rule, entropy, judge
+from blotter.llm.url_filter import Rule, entropy, judge, train
 
 RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "net", "/x")]
@@ -47,6 +47,15 @@ def test_trees_learn_from_rules(spark):
     assert [got[400 + i] for i in range(40)] == ["block"] * 20 + ["allow"] * 20
 
 
+def test_suffix_statistics_count_all_urls(spark):
+    """Made-up sites: half of them have a suffix without labels, and few of the others are sampled."""
+    rows = [(f"http://s{i}.{s}/", f"s{i}.{s}", "/", b) for s, b, n in (("com", 0.0, 300), ("net", 1.0, 200), ("org", None, 500))
+            for i in range(n)]
+    model = train(spark.createDataFrame(rows, "url string, host string, path string, blocked double"), max_rows=100)
+    got = {r.suffix: (r.suffix_share, r.suffix_blocked) for r in model.suffixes.collect()}
+    assert got == {"com": (0.3, 10 / 320), "net": (0.2, 210 / 220), "org": (0.5, 0.5)}
+
+
 def test_entropy(spark):
     texts = ["", "aaaa", "abab", "a.b$*é🙂"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", entropy(F.col("t")).alias("e")).collect()
