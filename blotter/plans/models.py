@@ -132,14 +132,24 @@ def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021,
     )
 
 
-def monthly_count_forecast(incidents: DataFrame, horizon: int = 6, history_months: int = 36) -> DataFrame:
+def _with_area(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """`rows` with the columns of `facts` for the same area and `keys`; an unreadable (NULL) area is one of the areas."""
+    facts = facts.withColumnsRenamed({c: f"_{c}" for c in ("area", *keys)})
+    same = F.col("area").eqNullSafe(F.col("_area"))
+    for c in keys:
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    return rows.join(facts, same, "left").drop("_area", *[f"_{c}" for c in keys])
+
+
+def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast each area's monthly report counts for the `horizon` months after its last month.
 
-    Model per area: a linear trend fitted by least squares to its last
-    `history_months` months (empty months count 0), plus a month-of-year
-    effect equal to the mean residual of that calendar month. Forecasts are
-    clipped at zero. Returns area, year, month, forecast_count, trend (the
-    fitted trend part) and season (the month-of-year effect).
+    Model per area: a linear trend fitted by least squares to all months from
+    its first to its last (empty months count 0), plus a month-of-year effect
+    equal to the mean residual of that calendar month. Reports whose area is
+    unreadable are forecast as one area, NULL. Forecasts are clipped at zero.
+    Returns area, year, month, forecast_count, trend (the fitted trend part)
+    and season (the month-of-year effect).
     """
     d = F.col("date_rptd")
     monthly = materialize(
@@ -147,11 +157,9 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6, history_month
         .groupBy("area", (F.year(d) * 12 + F.month(d) - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spans = monthly.groupBy("area").agg(F.max("m").alias("last_m"))
-    grid = spans.select(
-        "area", "last_m", F.explode(F.sequence(F.col("last_m") - history_months + 1, F.col("last_m"))).alias("m")
-    )
-    hist = grid.join(monthly, ["area", "m"], "left").select(
+    spans = monthly.groupBy("area").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
+    grid = spans.select("area", "last_m", F.explode(F.sequence("first_m", "last_m")).alias("m"))
+    hist = _with_area(grid, monthly, "m").select(
         "area", "last_m", "m", F.coalesce("n", F.lit(0)).cast("double").alias("y")
     ).withColumn("x", (F.col("m") - F.col("last_m")).cast("double"))
     fit = hist.groupBy("area").agg(
@@ -162,13 +170,13 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6, history_month
     slope = F.when(denom != 0, (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("k"))
     hist = materialize(hist)
-    resid = hist.join(fit.select("area", "slope", "intercept"), "area").withColumn(
+    resid = _with_area(hist, fit.select("area", "slope", "intercept")).withColumn(
         "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
     )
     season = resid.groupBy("area", (F.col("m") % 12).alias("moy")).agg(F.avg("r").alias("season"))
     ahead = spans.select("area", "last_m", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     ahead = ahead.withColumn("m", F.col("last_m") + F.col("h")).withColumn("moy", F.col("m") % 12)
-    out = ahead.join(fit.select("area", "slope", "intercept"), "area").join(season, ["area", "moy"], "left")
+    out = _with_area(_with_area(ahead, fit.select("area", "slope", "intercept")), season, "moy")
     trend = F.col("intercept") + F.col("slope") * F.col("h").cast("double")
     seas = F.coalesce("season", F.lit(0.0))
     return out.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from blotter import jobs
@@ -84,6 +85,19 @@ def test_forecast_covers_six_months_per_area(spark, sf001):
     assert fc.where(F.col("forecast_count") < 0).count() == 0
 
 
+def test_forecast_learns_from_all_months_of_every_area(spark):
+    """Made-up counts that level off in the last three of ten years, for a known and an unreadable area."""
+    counts = [5 + min(i, 84) // 4 + 9 * (i % 12 == 2) for i in range(120)]
+    counts[50] = 0
+    months = spark.createDataFrame([(a, i, n) for a in (7, None) for i, n in enumerate(counts) if n], "area int, i int, n int")
+    reports = months.selectExpr("area", "add_months(date'2010-01-01', i) AS date_rptd", "explode(sequence(1, n))")
+    slope, level = np.polyfit(range(120), counts, 1)
+    season = [np.mean([counts[i] - level - slope * i for i in range(m, 120, 12)]) for m in range(6)]
+    got = {(r["area"], r["year"], r["month"]): r["forecast_count"] for r in models.monthly_count_forecast(reports).collect()}
+    assert got.keys() == {(a, 2020, m + 1) for a in (7, None) for m in range(6)}
+    assert all(math.isclose(n, level + slope * (119 + m) + season[m - 1]) for (_, _, m), n in got.items())
+
+
 def test_kmeans_assigns_every_located_incident(spark, sf001):
     clusters = jobs.hotspot_kmeans(spark, sf001).collect()
     located = ingest.load_incidents(spark, sf001).where(is_located("lat", "lon")).count()
