@@ -135,13 +135,13 @@ class ItemIndex:
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           item_id_col: str = "item_id", item_text_col: str = "text", shingle_words: int = 5,
-                          least_similarity: float = 0.8, radius: int = 19, items_at_once: int = 5000) -> DataFrame:
+                          least_similarity: float = 0.8, radius: int = 23, items_at_once: int = 5000) -> DataFrame:
     """One row per document and benchmark item it restates: the most similar passage.
 
     Returns `id_col`, `item_id_col`, `first_word`, `n_words`, `bits_apart` and
     `similarity`. Words are runs of letters and digits in lower case. Texts and
     items without words match nothing. At a similarity of 0.8 fingerprints are
-    about ten bits apart, rarely more than `radius`.
+    about ten bits apart, and more than 23 for about one passage in 100,000.
 
     A benchmark of any size is taken in blocks of about `items_at_once` items,
     each sent to all tasks and searched for in one scan of the documents.

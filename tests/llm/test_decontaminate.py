@@ -42,12 +42,21 @@ def test_equals_all_windows(spark):
     assert len(want) > 20
 
 
+def test_alike_passage_with_distant_fingerprint(spark):
+    """Made-up words: one of 49 is replaced, which leaves a similarity of 0.8 but moves 20 bits of the fingerprint."""
+    r = random.Random(10)
+    item = [f"w{r.randrange(10**6)}" for _ in range(49)]
+    docs = spark.createDataFrame([(1, " ".join([*item[:20], "other", *item[21:]]), "", "")], SCHEMA)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(x.bits_apart, x.similarity) for x in contaminated_passages(docs, benchmark).collect()] == [(20, 0.8)]
+
+
 def test_index_returns_all_within_radius():
     r = random.Random(1)
     prints = [r.getrandbits(64) for _ in range(300)]
     for _ in range(200):
         prints.append(prints[r.randrange(300)] ^ sum(1 << b for b in r.sample(range(64), r.randrange(25))))
-    for radius in (3, 8, 19):
+    for radius in (3, 8, 19, 23):
         index = HammingIndex(prints, radius)
         for q in prints[::25]:
             assert index.within(q).tolist() == [i for i, p in enumerate(prints) if (p ^ q).bit_count() <= radius]
