@@ -10,19 +10,21 @@ probabilities are the mean over windows, weighted by the bytes in them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.sampling import bounded_sample
+from blotter.llm.sampling import place_of
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 EMBEDDING = 8
 TOGETHER = 64  # windows in one matrix product
+LEAST_TEXTS = 300  # with fewer, a language of one text in some thousand is hardly learnt
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
@@ -68,17 +70,34 @@ def windows_of(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def train(
     labelled: DataFrame, text_col: str = "text", language_col: str = "lang", max_rows: int = 3000
 ) -> LanguageModel | None:
-    """Fit a network on at most `max_rows` rows whose text and language are not NULL; None if there are none."""
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
-    sample = bounded_sample(usable, text_col, max_rows).select(text_col, language_col).toArrow()
-    texts = [t.encode() for t in sample.column(0).to_pylist()]
-    return fit(texts, sample.column(1).to_pylist())
+    """Fit a network on about `max_rows` distinct texts; None if no row has both a text and a language.
+
+    Languages are sampled at one rate, except that each gives about `LEAST_TEXTS`
+    texts at least, or all it has. The network's prior is that of all distinct texts.
+    """
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
+    counts = usable.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()
+    if not counts:
+        return None
+    total = sum(r.n for r in counts)
+    rates = [(F.lit(r.language), F.lit(max(max_rows / total, LEAST_TEXTS / r.n))) for r in counts]
+    rate = F.create_map(*[c for pair in rates for c in pair])[F.col("language")]
+    sample = usable.where(place_of("text") < rate).distinct().orderBy("text", "language").toArrow()
+    languages = sample.column("language").to_pylist()
+    chosen = Counter(languages)
+    stands_for = {r.language: r.n / chosen[r.language] for r in counts if r.language in chosen}
+    return fit([t.encode() for t in sample.column("text").to_pylist()], languages, stands_for)
 
 
 def fit(
-    texts: list[bytes], languages: list[str], epochs: int = 4, per_text: int = 3, seed: int = 3
+    texts: list[bytes], languages: list[str], stands_for: dict[str, float] | None = None, epochs: int = 4,
+    per_text: int = 3, seed: int = 3
 ) -> LanguageModel | None:
-    """Adam on the cross-entropy of single windows, up to `per_text` of each text."""
+    """Adam on the cross-entropy of single windows, up to `per_text` of each text.
+
+    `stands_for` says how many texts each one of a language was sampled from. It
+    moves the biases after training, so that rare languages are still learnt.
+    """
     names = sorted(set(languages))
     if not names:
         return None
@@ -111,6 +130,8 @@ def fit(
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
+    if stands_for:
+        weights[-1][-1] += np.log([stands_for[n] for n in names])
     return LanguageModel(tuple(names), *weights)
 
 

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def place_of(key: str, seed: int = 7) -> Column:
+    """A number from 0 up to 1 that depends on the key alone."""
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / (1 << 30)
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 7) -> DataFrame:
     """About `max_rows` rows and never more, chosen by the hash of `key`; all rows if there are no more.
 
@@ -15,8 +20,7 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 7) -> D
     total = rows.count()
     if total <= max_rows:
         return rows
-    place = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / (1 << 30)
-    return rows.where(place < 0.97 * max_rows / total).limit(max_rows)
+    return rows.where(place_of(key, seed) < 0.97 * max_rows / total).limit(max_rows)
 
 
 def crc32_of(key: str) -> Column:

@@ -24,6 +24,18 @@ def test_language_of_held_out_texts(spark, data_root):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_rare_language_among_copies_is_learnt(spark):
+    """Made-up languages of different letters: one has 100 of 10,100 texts, and half of the rows are one text."""
+    word = lambda letters, i: "".join(letters[(i * 7 + k * k) % len(letters)] for k in range(5))
+    text = lambda letters, i: " ".join(word(letters, i + j * j) for j in range(12)) + f" {i}"
+    rows = [(text("abcdefg", i), "a") for i in range(5000)] + [(text("hijklmn", i), "h") for i in range(5000)]
+    rows += [(text("opqrstu", i), "o") for i in range(100)] + [(text("abcdefg", 1), "a")] * 10_000
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_rows=1000)
+    docs = spark.createDataFrame([(c, text(c, 6000 + i)) for c in ("abcdefg", "hijklmn", "opqrstu") for i in range(5)],
+                                 "c string, text string")
+    assert all(r.lang_pred == r.c[0] for r in language.identify(docs, model).collect())
+
+
 def test_toxicity_of_held_out_labels(spark, data_root):
     folder = held_out(data_root)
     truth = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
