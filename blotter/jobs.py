@@ -14,9 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import calendar, enrichment, hotspots, ingest, models, profiles, stations, storage
+from blotter.plans import (
+    calendar, enrichment, hotspots, ingest, models, profiles, release, report, series, siting, stations, storage,
+)
 from blotter.session import output_dir, table_dir
-from blotter.sources import read_archive, read_current, read_geocodes, read_police_stations, read_zip_income, table_path
+from blotter.sources import (
+    read_archive, read_coded_reports, read_current, read_geocodes, read_police_stations, read_zip_income, table_path,
+)
 
 LOG = logging.getLogger(__name__)
 TYPED_SUBSET = ("dr_no", "date_rptd", "date_occ", "time_occ", "area", "crm_cd", "status", "lat", "lon")
@@ -358,6 +362,45 @@ def nearest_zip_for_ungeocoded(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.nearest_zip_for_ungeocoded(_incidents(spark, root), read_geocodes(spark, root))
 
 
+def restore_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.restore_missing_coordinates(_incidents(spark, root))
+
+
+def zip_join_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and time of the ZIP join under each join strategy."""
+    return enrichment.zip_join_strategies(_incidents(spark, root), read_geocodes(spark, root))
+
+
+# Series and reports ----------------------------------------------------------
+
+
+def linked_crime_series(spark: SparkSession, root: str) -> DataFrame:
+    return series.linked_crime_series(_incidents(spark, root))
+
+
+def near_repeat_risk(spark: SparkSession, root: str) -> DataFrame:
+    return series.near_repeat_risk(_incidents(spark, root))
+
+
+def mocode_signatures(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.mocode_signatures(read_coded_reports(spark, root))
+
+
+def station_site_plan(spark: SparkSession, root: str) -> DataFrame:
+    return siting.station_site_plan(_incidents(spark, root), read_police_stations(spark, root))
+
+
+def anonymised_victim_release(spark: SparkSession, root: str) -> DataFrame:
+    return release.anonymised_victim_release(_incidents(spark, root))
+
+
+def yearly_city_report(spark: SparkSession, root: str) -> DataFrame:
+    """Save the typed incidents in place of earlier ones and answer the standing questions from that table."""
+    return report.yearly_city_report(
+        prepare_incidents(spark, root), read_geocodes(spark, root), read_zip_income(spark, root), read_police_stations(spark, root)
+    )
+
+
 # Hotspots --------------------------------------------------------------------
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,3 +60,10 @@ def join_with_strategy(
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
     return left.join(right.hint(strategy), on=on, how=how)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """How Spark carries out `df`; once it has been collected, the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()

@@ -10,16 +10,20 @@ broadcast after a size check.
 
 from __future__ import annotations
 
+import logging
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import currency, decimal, label_of
-from blotter.functions import is_located
-from blotter.operators.joins import join_lookup
+from blotter.functions import currency, decimal, is_located, label_of, normalized_address
+from blotter.operators.joins import join_lookup, join_with_strategy, physical_plan
 from blotter.operators.nearest import nearest_site
 from blotter.operators.ranking import rank_within
 from blotter.session import materialize
 
+LOG = logging.getLogger(__name__)
 SIDES = ("richest", "poorest")
 
 
@@ -241,3 +245,49 @@ def nearest_zip_for_ungeocoded(incidents: DataFrame, geocodes: DataFrame) -> Dat
     refs = geo.where(F.col("zip_code").isNotNull())
     found = nearest_site(unmatched, refs, "lat", "lon", "g_lat", "g_lon", tiebreak=["zip_code"])
     return found.select("dr_no", "lat", "lon", "zip_code", "distance_km")
+
+
+def restore_missing_coordinates(incidents: DataFrame) -> DataFrame:
+    """Incidents without usable coordinates, with the point that other reports record for their address.
+
+    Candidates come from located incidents with the same address and area. The
+    one that most different record numbers support is taken, then the one with
+    the smallest latitude and longitude. Incidents without a candidate, such as
+    those without an address or area, keep NULL coordinates and counts of 0.
+    """
+    rows = incidents.select("dr_no", "area", normalized_address("location").alias("address"), "lat", "lon")
+    known = rows.where(is_located("lat", "lon") & (F.col("address") != "") & F.col("area").isNotNull())
+    points = known.groupBy("area", "address", "lat", "lon").agg(F.count_distinct("dr_no").alias("records"))
+    best = points.groupBy("area", "address").agg(
+        F.min(F.struct(-F.col("records"), "lat", "lon")).alias("_best"), F.count(F.lit(1)).alias("candidate_points")
+    )
+    votes = best.select(
+        "area", "address", "_best.lat", "_best.lon", (-F.col("_best.col1")).alias("supporting_records"), "candidate_points"
+    )
+    lost = rows.where(~is_located("lat", "lon")).drop("lat", "lon")
+    found = lost.join(votes, ["area", "address"], "left").fillna(0, ["supporting_records", "candidate_points"])
+    return found.select("dr_no", "area", "address", "lat", "lon", "supporting_records", "candidate_points")
+
+
+def zip_join_strategies(
+    incidents: DataFrame, geocodes: DataFrame, strategies: Sequence[str] = ("merge", "shuffle_hash", "broadcast")
+) -> DataFrame:
+    """The join of `incidents_with_zip` under each of the named strategies, with the time it took.
+
+    Both tables are saved first, so that `seconds` is the join's own time. The
+    plan that ran is logged for each strategy. A broadcast is done whatever the
+    size of the geocodes: leave it out where they may not fit an executor.
+    """
+    rows = materialize(incidents.select("lat", "lon"))
+    points = materialize(parsed_geocodes(geocodes).withColumn("_matched", F.lit(True)))
+    same_point = (F.col("lat") == F.col("g_lat")) & (F.col("lon") == F.col("g_lon"))
+    timed = []
+    for strategy in strategies:
+        joined = join_with_strategy(rows, points, same_point, "left", strategy)
+        counts = joined.agg(F.count(F.lit(1)), F.count("_matched"), F.count_distinct("zip_code"))
+        start = time.perf_counter()
+        found = counts.collect()[0]
+        timed.append((strategy, *found, time.perf_counter() - start))
+        LOG.info("%s join:\n%s", strategy, physical_plan(counts))
+    schema = "strategy string, joined_rows long, matched_rows long, zip_codes long, seconds double"
+    return incidents.sparkSession.createDataFrame(timed, schema)

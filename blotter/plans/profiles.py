@@ -261,3 +261,29 @@ def mocode_pairs(incidents: DataFrame, k: int = 100) -> DataFrame:
     counts = exploded.groupBy("mocode_a", "mocode_b").agg(F.count(F.lit(1)).alias("row_count"))
     ranked = rank_within(counts, [F.col("row_count").desc()], ties="rank", k=k)
     return ranked.select("mocode_a", "mocode_b", "row_count", F.col("rank").cast("int"))
+
+
+def mocode_signatures(coded: DataFrame, k: int = 10) -> DataFrame:
+    """The modus operandi codes that mark each crime code: far more frequent in it than in all others.
+
+    `excess` is a code's share of the crime code's rows less its share of all
+    other rows. Codes with the `k` highest excesses above 0 are returned, equal
+    ones sharing a rank. All shares come from one table of counts by crime code
+    and code, in which NULL stands for all rows of the crime code.
+    """
+    marked = F.concat(mocode_set("mocodes"), F.array(F.lit(None).cast("string")))
+    rows = coded.where(F.col("mocodes").isNotNull()).select("crm_cd", F.explode(marked).alias("mocode"))
+    counts = materialize(rows.groupBy("crm_cd", "mocode").agg(F.count(F.lit(1)).alias("row_count")))
+    all_codes = counts.groupBy("mocode").agg(F.sum("row_count").alias("_code_rows"))
+    of_crime = counts.where("mocode is null").select("crm_cd", F.col("row_count").alias("_crime_rows"))
+    total = all_codes.where("mocode is null").select("_code_rows").scalar()
+    other_rows = total - F.col("_crime_rows")
+    outside = F.when(other_rows > 0, (F.col("_code_rows") - F.col("row_count")) / other_rows).otherwise(0.0)
+    shares = (
+        counts.join(all_codes, "mocode").join(of_crime, "crm_cd")
+        .withColumn("share_inside", F.col("row_count") / F.col("_crime_rows"))
+        .withColumn("share_outside", outside)
+        .withColumn("excess", F.col("share_inside") - F.col("share_outside"))
+    )
+    ranked = rank_within(shares, [F.col("excess").desc()], partition_by=["crm_cd"], ties="rank", k=k).where("excess > 0")
+    return ranked.select("crm_cd", "mocode", "row_count", "share_inside", "share_outside", "excess", F.col("rank").cast("int"))

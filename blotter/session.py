@@ -66,7 +66,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def table_dir(spark: SparkSession, table: str, source: str) -> str:
     """The folder of a table that a job saves for one source folder; a new run of the job replaces its contents."""
-    shared = shared_dir(spark)
-    base = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None) or shared
+    base = shared_dir(spark).rsplit("/", 1)[0]  # Spark gives each session a folder of its own in the one it was told
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/blotter-tables/{table}-{key}"
+    return f"{base}/blotter-tables/{table}-{key}"

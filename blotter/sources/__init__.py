@@ -5,6 +5,7 @@ from blotter.sources.extracts import (
     RAW_REPORT_SCHEMA,
     REPORT_COLUMNS,
     read_archive,
+    read_coded_reports,
     read_csv_extract,
     read_current,
     read_extract,
@@ -21,6 +22,7 @@ __all__ = [
     "REPORT_COLUMNS",
     "fields_by_position",
     "read_archive",
+    "read_coded_reports",
     "read_csv",
     "read_csv_extract",
     "read_current",

@@ -71,12 +71,22 @@ POLICE_STATION_SCHEMA = StructType(
     ]
 )
 
+CODED_REPORT_SCHEMA = StructType(
+    [
+        StructField("review_no", LongType()),
+        StructField("date_rptd", StringType()),
+        StructField("crm_cd", StringType()),
+        StructField("mocodes", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "reports_archive": RAW_REPORT_SCHEMA,
     "reports_current": RAW_REPORT_SCHEMA,
     "geocodes": GEOCODE_SCHEMA,
     "zip_income": ZIP_INCOME_SCHEMA,
     "police_stations": POLICE_STATION_SCHEMA,
+    "reports_coded": CODED_REPORT_SCHEMA,
 }
 
 
@@ -134,3 +144,7 @@ def read_zip_income(spark: SparkSession, root: str) -> DataFrame:
 
 def read_police_stations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "police_stations")
+
+
+def read_coded_reports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "reports_coded")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("reports_archive", "reports_current", "geocodes", "zip_income", "police_stations")
+TABLES = ("reports_archive", "reports_current", "geocodes", "zip_income", "police_stations", "reports_coded")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
