@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import archives, decontaminate, language, near_duplicates, packing, repeats, top_k, toxicity, url_filter
+from blotter.llm import (
+    archives, decontaminate, language, license_wording, licenses, near_duplicates, packing, phrases, repeats, top_k, toxicity,
+    url_filter, whitening,
+)
 from blotter.llm.sampling import crc32_of
 from blotter.session import output_dir
 
@@ -26,6 +29,13 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+LICENSE_NAMES = {
+    "gpl": "gnu general public license",
+    "apache": "apache license",
+    "cc-by": "cc by",
+    "mit": "mit license",
+}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -97,12 +107,51 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _stepped_vectors(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """Embeddings in steps of 1/64, counted from `offset`; without any that is NULL or holds NULL or no finite number."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + offset)
+    return _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products for every twentieth vector, in steps of 1/64.
 
     Vectors that are NULL or hold a component that is NULL or not finite take no part.
     """
-    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
-    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    vectors = _stepped_vectors(spark, data_dir)
     return top_k.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 components of highest variance, fitted to all distinct ones."""
+    vectors = _stepped_vectors(spark, data_dir, offset=1_000_000)
+    whitened = whitening.whiten(vectors, whitening.fit(vectors, most=16))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that exceed chance by most, among those that occur 100 times."""
+    return phrases.collocations(phrases.phrase_counts(_table(spark, data_dir, "documents"), min_count=100, longest=5), most=2000)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes.
+
+    `n_base`, `first_word`, `last_word` and `base_labels` are about licences'
+    names alone, and `labels` adds licences whose wording is there. `score` is the
+    share of a document's words that belong to either.
+    """
+    found = licenses.license_passages(_table(spark, data_dir, "documents"), LICENSE_NAMES | license_wording.TEMPLATES)
+    named = F.filter("passages", lambda p: p["template"].isin(*LICENSE_NAMES))
+    labels = lambda passages: F.array_join(F.array_sort(F.array_distinct(passages["template"])), ",")
+    return found.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"),
+        labels(F.col("named")).alias("base_labels"),
+        labels(F.col("passages")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_covered") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
