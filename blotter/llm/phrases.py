@@ -4,8 +4,8 @@ Method: each task indexes its texts in shards, with an FM-index over word
 numbers. Intervals of the index are extended by a word at a time, which counts
 every phrase up to a few words at once. Spark adds up the shards' counts.
 
-Most sequences are rare everywhere, so words and then pairs of words are counted
-first. Texts are cut where a rare one stands, as no frequent phrase crosses it.
+Most sequences are rare everywhere, so words, then pairs and triples of words are
+counted first. No frequent phrase holds a rare one, so the index leaves these out.
 What is frequent goes to the tasks as a table of bits, of one size for any
 corpus. It may let rare words pass, but never stops a frequent one.
 """
@@ -141,12 +141,25 @@ def _has(table, keys: np.ndarray) -> np.ndarray:
     return (table.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
 
 
-def _pairs(lang: str, numbers: np.ndarray, words: pa.Array, frequent) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last: whether it and the next are frequent, and a key of the two."""
-    keys = _keys(lang, words)
-    passes = _has(frequent, keys)
-    passes[0] = False
-    return passes[numbers[:-1]] & passes[numbers[1:]], keys[numbers[:-1]] << np.uint64(32) | keys[numbers[1:]]
+def _next(values: np.ndarray, steps: int = 1) -> np.ndarray:
+    return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
+
+
+def _starts(lang: str, numbers: np.ndarray, words: pa.Array, tables: list) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 1, 2, ... words: whether one that may be frequent starts at each place, and a key of it.
+
+    `tables` hold the frequent ones of 1, 2, ... words. The last answer is about
+    phrases one word longer than these, whose parts are all frequent.
+    """
+    own = keys = _keys(lang, words)[numbers]
+    passes = numbers > 0
+    found = []
+    for length, table in enumerate(tables, 1):
+        passes[passes] = _has(table, keys[passes])
+        found.append((passes, keys))
+        passes = passes & _next(passes)
+        keys = keys * np.uint64(0x9FB21C651E98DF25) + _next(own, length)
+    return [*found, (passes, keys)]
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 100,
@@ -160,7 +173,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     the row of each language whose phrase is NULL counts all its words.
 
     Tasks index about `shard_bytes` of text at a time; a piece without a break is
-    never split. Each task holds two tables of 2^`filter_bits` bits.
+    never split. Each task holds three tables of 2^`filter_bits` bits.
     """
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -183,28 +196,31 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             keys = [zlib.crc32(w.encode(), zlib.crc32(x.encode())) for x, w in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], names=["key"])
 
-    frequent = _table_of_bits(words.where("phrase is not null").select("lang", "phrase").mapInArrow(word_keys, "key long"), filter_bits)
+    frequent = words.where("phrase is not null").select("lang", "phrase").mapInArrow(word_keys, "key long")
+    tables = [_table_of_bits(frequent, filter_bits)]
 
-    def count_pairs(batches):
-        for lang, numbers, vocabulary in shards(batches, shard_bytes):
-            passes, keys = _pairs(lang, numbers, vocabulary, frequent)
+    def count_keys(batches):
+        for shard in shards(batches, shard_bytes):
+            passes, keys = _starts(*shard, tables)[-1]
             found, counts = np.unique(keys[passes], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "count"])
 
-    pairs = texts.mapInArrow(count_pairs, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    frequent_pairs = _table_of_bits(pairs.where(enough), filter_bits)
+    for _ in ("pairs", "triples"):
+        keyed = texts.mapInArrow(count_keys, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        tables.append(_table_of_bits(keyed.where(enough), filter_bits))
 
     def count_phrases(batches):
         for lang, numbers, vocabulary in shards(batches, shard_bytes):
-            passes, keys = _pairs(lang, numbers, vocabulary, frequent)
-            passes[passes] = _has(frequent_pairs, keys[passes])
-            with_next, with_last = np.append(passes, False), np.append(False, passes)
-            kept = np.flatnonzero(with_next | with_last)
-            index = PhraseIndex(np.insert(numbers[kept].astype(np.int64), np.flatnonzero(~with_next[kept]) + 1, -1))
-            names = vocabulary.cast(pa.string(), safe=False) if not len(kept) else pa.concat_arrays(
-                [pa.array([""]), vocabulary[1:].cast(pa.string())])
+            _, (pair, _), (triple, _), _ = _starts(lang, numbers, vocabulary, tables)
+            kept = np.flatnonzero(pair | np.append(False, pair[:-1]))
+            ends = np.flatnonzero(~pair[kept]) + 1
+            index = PhraseIndex(np.insert(numbers[kept].astype(np.int64), ends, -1))
+            triple = np.insert(triple[kept], ends, False)
+            names = pa.concat_arrays([pa.array([""]), vocabulary[1:].cast(pa.string())])
             for length, (at, counts) in enumerate(index.phrases(longest), 1):
                 if length > 1:
+                    good = np.all([triple[at + i] for i in range(length - 2)], axis=0) if length > 2 else np.ones(len(at), bool)
+                    at, counts = at[good], counts[good]
                     parts = [names.take(pa.array(index.words[at + i])) for i in range(length)]
                     columns = [pa.repeat(pa.scalar(lang, pa.string()), len(at)), pc.binary_join_element_wise(*parts, " ")]
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=["lang", "phrase", "count"])

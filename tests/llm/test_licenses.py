@@ -55,12 +55,12 @@ def test_accepts_replaced_parts_but_no_changed_wording(spark):
 def test_names_of_licences_in_documents(spark, tmp_path):
     texts = {
         1: "The MIT License. CC-BY-NC 4.0; mit\tlicense GNU general public license, version 3, or (at your option) any later version",
-        2: "summit license, MIT licenses, the apache license", 3: None, 4: "Apache License",
+        2: "summit license, MIT licenses, the apache\xa0license, apache license", 3: None, 4: "Apache License",
     }
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: tuple(r)[1:] for r in jobs.document_licenses(spark, str(tmp_path)).collect()}
     assert found[1][:6] == (23, 4, 1, 10, "cc-by,gpl,mit", "cc-by,cc-by-nc-4.0,gpl,gpl-3.0,mit")
     assert found[1][6] == pytest.approx(22 / 23)
-    assert found[2] == (7, 1, 5, 5, "apache", "apache", pytest.approx(2 / 7))
+    assert found[2] == (8, 1, 6, 6, "apache", "apache", 2 / 8)
     assert found[3] == (0, 0, None, None, "", "", 0.0)
     assert found[4] == (2, 1, 0, 0, "apache", "apache", 1.0)
