@@ -12,58 +12,105 @@ together. Pieces then find their places by their number within their length.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.session import materialize
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
+SLICE_BYTES = 8_000_000
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit bytes, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct word once.
 
     For tokenizers that drop white space, so that words are encoded alike
     wherever they stand. Texts that spell out a special token go through whole.
+    Beyond `remember` words, only those of the latest texts are kept.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remember: int = REMEMBERED_WORDS):
         import os
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.remember = remember
+        self._keep([], [])
+
+    def _keep(self, words: list[str], ids: list[np.ndarray]) -> None:
+        self.numbers = {w: i for i, w in enumerate(words)}
+        self.sizes = np.array([len(i) for i in ids], np.int64)
+        self.ids = np.concatenate([np.zeros(0, np.uint32), *ids])
+
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of these words, one after another."""
+        sizes = self.sizes[numbers]
+        first = (np.cumsum(self.sizes) - self.sizes)[numbers]
+        return self.ids[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.numbers]
+        if len(self.numbers) + len(new) > self.remember:
+            known = [w for w in words if w in self.numbers]
+            numbers = np.array([self.numbers[w] for w in known], np.int64)
+            ends = np.cumsum(self.sizes[numbers])
+            self._keep(known, np.split(self._ids_of(numbers), ends[:-1]) if known else [])
         # "word." is "word" and "."; most words with a stop are known without it.
-        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[:-1].decode().lower()[-1:].isalpha()}
-        plain = list({stems.get(w, w) for w in new}.union((b".", b",")) - self.known.keys())
-        self.known.update(zip(plain, self._encode([w.decode() for w in plain])))
-        for w, stem in stems.items():
-            self.known[w] = self.known[stem] + self.known[w[-1:]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        lower = [(t or "").encode().lower() for t in texts]
-        whole = {i for i, b in enumerate(lower) if any(s in b for s in self.special)}
-        split = [[] if i in whole else b.split() for i, b in enumerate(lower)]
-        self._learn(set().union(*split))
-        get = self.known.__getitem__
-        return [
-            self._encode([texts[i]])[0] if i in whole else b"".join(map(get, words)) for i, words in enumerate(split)
-        ]
+        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha()}
+        plain = list({stems.get(w, w) for w in new}.union((".", ",")) - self.numbers.keys())
+        self._add(plain, self._encode(plain))
+        parts = np.array([n for w, stem in stems.items() for n in (self.numbers[stem], self.numbers[w[-1]])], np.int64)
+        self._add(list(stems), [self._ids_of(parts)], self.sizes[parts].reshape(-1, 2).sum(axis=1))
+
+    def _add(self, words: list[str], ids: list[np.ndarray], sizes: np.ndarray | None = None) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.sizes = np.concatenate([self.sizes, [len(i) for i in ids] if sizes is None else sizes]).astype(np.int64)
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; NULL has none."""
+        lower = pc.fill_null(pc.ascii_lower(texts), "")
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        split = pc.ascii_split_whitespace(pc.if_else(pa.array(whole), "", lower))
+        coded = pc.drop_null(pc.list_flatten(split)).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in words if w])
+        self.numbers.setdefault("", -1)  # what splitting leaves at the ends of a text
+        number = np.array([self.numbers[w] for w in words], np.int64)[coded.indices.to_numpy()]
+        del self.numbers[""]
+        places = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[number >= 0]
+        number = number[number >= 0]
+        lengths = np.bincount(places, self.sizes[number], len(texts)).astype(np.int64)
+        found = np.split(self._ids_of(number), np.cumsum(lengths)[:-1])
+        for i in np.flatnonzero(whole):
+            found[i] = self._encode([texts[int(i)].as_py()])[0]
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this worker process, which later tasks find with the words it knows."""
+    return WordEncoder(tokenizer_file)
+
+
+def _slices(batch: pa.RecordBatch):
+    """Rows of about SLICE_BYTES of text together."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -75,27 +122,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     if asked for. NULL and empty texts are one piece that holds `end_id`.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
-    size = 4 * capacity
 
     def scan(batches):
-        encoder = WordEncoder(tokenizer_file)
-        for batch in batches:
-            for a in range(0, batch.num_rows, 256):
-                part = batch.slice(a, 256)
-                rows = []
-                for i, body in enumerate(encoder.encode(part.column("text").to_pylist())):
-                    body += end
-                    for start in range(0, len(body), size):
-                        piece = body[start : start + size]
-                        rows.append((i, start // size, start // 4, len(piece) // 4, zlib.crc32(piece), piece))
-                owner, *numbers, pieces = zip(*rows)
-                columns = [part.column("id").take(pa.array(owner)), *(pa.array(n, pa.int64()) for n in numbers)]
-                names = [id_col, "piece", "start", "length", "ids_crc32"]
-                if keep_ids:
-                    columns.append(pa.array([np.frombuffer(p, "<u4").astype(np.int64) for p in pieces], pa.list_(pa.int64())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        encoder = _encoder(tokenizer_file)
+        for part in (part for batch in batches for part in _slices(batch)):
+            rows = []
+            for i, ids in enumerate(encoder.encode(part.column("text"))):
+                ids = np.append(ids, np.uint32(end_id))
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start : start + capacity]
+                    rows.append((i, start // capacity, start, len(piece), zlib.crc32(piece.astype("<u4")), piece))
+            owner, *numbers, pieces = zip(*rows)
+            columns = [part.column("id").take(pa.array(owner)), *(pa.array(n, pa.int64()) for n in numbers)]
+            names = [id_col, "piece", "start", "length", "ids_crc32"]
+            if keep_ids:
+                columns.append(pa.array([p.astype(np.int64) for p in pieces], pa.list_(pa.int64())))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"`{id_col}` {id_type}, piece long, start long, length long, ids_crc32 long" + ", ids array<long>" * keep_ids
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(scan, schema)

@@ -7,9 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blotter.llm.packing import pack, plan_sequences
+from blotter.llm.packing import WordEncoder, pack, plan_sequences
 
 SCHEMA = "doc_id long, text string, length string, offset string"
 
@@ -83,3 +84,13 @@ def test_two_replace_the_smallest():
 
 def test_empty_table(spark, tokenizer_file):
     assert pack(spark.createDataFrame([], SCHEMA), tokenizer_file).count() == 0
+
+
+def test_encoder_that_forgets_words(tokenizer_file):
+    encoder = WordEncoder(tokenizer_file, remember=12)
+    texts = made_up_texts()
+    for text in texts * 2:
+        found = encoder.encode(pa.array([text, None, "the end."], pa.string()))
+        expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in (text, None, "the end.")]
+        assert [ids.tolist() for ids in found] == expected
+        assert len(encoder.numbers) < 60
