@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from blotter.llm.sampling import bounded_sample
 from blotter.session import materialize
 
-LEAF, BRANCHES = 64, 16
+LEAF, BRANCHES = 1024, 16  # products of large leaves cost less than the bounds of many small ones
 SAMPLE, CELLS = 2048, 32
-CHUNK = 8192  # vectors in a tree; blocks of queries are as large
+CHUNK, BLOCK = 16_384, 8192  # vectors and queries in a tree
 
 
 @dataclass
@@ -129,11 +129,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     table = bounded_sample(data.select("v"), "v", SAMPLE).toArrow()
     sample = spark.sparkContext.broadcast(_matrix(table.column("v").combine_chunks(), size))
-    cells = _cells(sample, size)
+    cells = _cells(sample, min(CELLS, -(-data.count() // CHUNK)))
     placed = materialize(data.withColumn("cell", cells("v")))
     counts = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}  # CELLS rows at most
     parts = F.create_map(*[F.lit(x) for c, n in (counts or {0: 1}).items() for x in (c, -(-n // CHUNK))])
-    blocks = max(1, -(-asked.count() // CHUNK))
+    blocks = max(1, -(-asked.count() // BLOCK))
 
     salted = placed.withColumn("part", F.pmod(F.xxhash64("v"), parts[F.col("cell")])).select(
         "ids", "v", "cell", "part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
@@ -160,8 +160,8 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def _cells(sample, size: int):
-    """The nearest of some sampled vectors that lie far apart."""
+def _cells(sample, most: int):
+    """The nearest of up to `most` sampled vectors that lie far apart."""
 
     @F.pandas_udf("int")
     def cell(vectors):
@@ -171,7 +171,7 @@ def _cells(sample, size: int):
         if not len(known):
             return pd.Series(np.zeros(len(vectors), np.int32))
         centres, nearest = [0], distances(known, known[0])
-        while len(centres) < min(CELLS, len(known)):
+        while len(centres) < min(most, len(known)):
             centres.append(int(nearest.argmax()))
             nearest = np.minimum(nearest, distances(known, known[centres[-1]]))
         points = known[centres]

@@ -20,7 +20,7 @@ def all_pairs(vectors: dict, queries: list, k: int) -> set:
 
 @pytest.mark.parametrize("rows, k", [(400, 20), (3, 20), (1500, 3)])
 def test_equals_all_pairs(spark, rows, k, monkeypatch):
-    for name, value in {"SAMPLE": 100, "CELLS": 4, "CHUNK": 90}.items():
+    for name, value in {"SAMPLE": 100, "CELLS": 4, "CHUNK": 90, "BLOCK": 70}.items():
         monkeypatch.setattr(top_k, name, value)
     rng = np.random.default_rng(rows)
     centres = rng.integers(-60, 60, (6, 8))
