@@ -96,8 +96,8 @@ def is_firearm(weapon_code: ColumnLike) -> Column:
 
 
 def weapon_category(weapon_code: ColumnLike) -> Column:
-    """none, firearm, blade, blunt, bodily_force or other, by the trimmed code's first character."""
-    code = F.trim(as_column(weapon_code))
+    """none, firearm, blade, blunt, bodily_force or other, by the code's first character that is no white space."""
+    code = F.regexp_replace(as_column(weapon_code), r"^\s+", "")
     first = F.substring(code, 1, 1)
     expr = F.when(code.isNull(), "none")
     for key, name in WEAPON_CATEGORIES.items():

@@ -382,6 +382,22 @@ def near_repeat_risk(spark: SparkSession, root: str) -> DataFrame:
     return series.near_repeat_risk(_incidents(spark, root))
 
 
+def crime_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.crime_concentration_by_year(_incidents(spark, root))
+
+
+def crime_types_by_income(spark: SparkSession, root: str) -> DataFrame:
+    return enrichment.crime_types_by_income(_incidents(spark, root), read_geocodes(spark, root), read_zip_income(spark, root))
+
+
+def district_station_review(spark: SparkSession, root: str) -> DataFrame:
+    return stations.district_station_review(_incidents(spark, root), read_police_stations(spark, root))
+
+
+def occurrence_count_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.occurrence_count_nowcast(_incidents(spark, root))
+
+
 def mocode_signatures(spark: SparkSession, root: str) -> DataFrame:
     return profiles.mocode_signatures(read_coded_reports(spark, root))
 

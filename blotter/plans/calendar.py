@@ -196,3 +196,43 @@ def weekday_hour_matrix(incidents: DataFrame) -> DataFrame:
     valid = incidents.where(F.col("date_occ").isNotNull() & is_clock_time("time_occ"))
     weekday = ((F.dayofweek("date_occ") + 5) % 7 + 1).alias("weekday")
     return valid.groupBy(weekday, hour_of("time_occ").alias("hour")).agg(F.count(F.lit(1)).alias("crime_count"))
+
+
+def occurrence_count_nowcast(incidents: DataFrame, first_month: str = "2010-01", last_month: str = "2023-12") -> DataFrame:
+    """Incidents per crime code and month of occurrence, corrected for those not reported yet.
+
+    From how many incidents of earlier months were reported d months after them
+    rather than sooner, a growth is found for every d. A month's count grows by
+    all those that are still ahead of it in `last_month`.
+
+    An incident reported `lag` months later counts for each d from its lag to the
+    age of its month. Both ends are noted as changes, and a running total over d
+    gives the counts.
+    """
+    number = lambda date: F.year(date) * 12 + F.month(date) - 1
+    first, last = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first_month, last_month))
+    rows = incidents.select("crm_cd", number("date_occ").alias("m"), (number("date_rptd") - number("date_occ")).alias("lag"))
+    cells = materialize(
+        rows.where((F.col("m") >= first) & (F.col("lag") >= 0) & (F.col("m") + F.col("lag") <= last))
+        .groupBy("crm_cd", "m", "lag").agg(F.count(F.lit(1)).alias("n"))
+    )
+    end = F.lit(last) - F.col("m") + 1
+
+    def change(d, so_far, sooner):
+        return F.struct(d.alias("d"), so_far.alias("so_far"), sooner.alias("sooner"))
+
+    n, none = F.col("n"), F.lit(0).cast("long")
+    changes = F.array(change(F.col("lag"), n, none), change(F.col("lag") + 1, none, n), change(end, -n, -n))
+    by_lag = cells.select("crm_cd", F.explode(changes).alias("c")).groupBy("crm_cd", "c.d").agg(
+        F.sum("c.so_far").alias("so_far"), F.sum("c.sooner").alias("sooner")
+    )
+    upto = Window.partitionBy("crm_cd").orderBy("d")
+    ahead = Window.partitionBy("crm_cd").orderBy(F.desc("d"))
+    growth = by_lag.select("crm_cd", "d", F.sum("so_far").over(upto).alias("so_far"), F.sum("sooner").over(upto).alias("sooner"))
+    log_growth = F.when((F.col("d") > 0) & (F.col("sooner") > 0), F.log(F.col("so_far") / F.col("sooner"))).otherwise(0.0)
+    factors = growth.withColumn("g", log_growth).select("crm_cd", "d", F.exp(F.sum("g").over(ahead)).alias("factor"))
+    months = cells.groupBy("crm_cd", "m").agg(F.sum("n").alias("incidents")).withColumn("d", end)
+    return months.join(factors, ["crm_cd", "d"]).select(
+        "crm_cd", F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).cast("int").alias("month"),
+        "incidents", (F.col("incidents") * F.col("factor")).alias("expected_incidents"),
+    )

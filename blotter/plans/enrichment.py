@@ -48,9 +48,19 @@ def zip_top_income(zip_income: DataFrame) -> DataFrame:
 
 
 def _geo_join(left: DataFrame, geocodes: DataFrame, how: str) -> DataFrame:
-    geo = parsed_geocodes(geocodes)
+    """`left` with the geocode rows of the same point.
+
+    Rows without coordinates match nothing. A left join keeps them, so they get a
+    spread of other keys, or all of them would meet in one task.
+    """
+    geo = parsed_geocodes(geocodes).withColumn("_other", F.lit(0))
     cond = (F.col("lat") == F.col("g_lat")) & (F.col("lon") == F.col("g_lon"))
-    return left.join(geo, cond, how).drop("g_lat", "g_lon")
+    if how == "left":
+        unplaced = F.col("lat").isNull() | F.col("lon").isNull()
+        spread = F.when(unplaced, 1 + F.pmod(F.xxhash64(*left.columns), F.lit(10_000))).otherwise(0).cast("int")
+        left = left.withColumn("_spread", spread)
+        cond = cond & (F.col("_spread") == F.col("_other"))
+    return left.join(geo, cond, how).drop("g_lat", "g_lon", "_other", "_spread")
 
 
 def incidents_with_zip(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
@@ -74,8 +84,9 @@ def incidents_with_income(incidents: DataFrame, geocodes: DataFrame, zip_income:
 
 def zips_without_income(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame) -> DataFrame:
     """ZIP texts that geocoded incidents fall in but that have no income figure that parses."""
-    zipped = incidents_with_zip(incidents, geocodes).where(F.col("zip_code").isNotNull())
-    counts = zipped.groupBy("zip_code").agg(F.count(F.lit(1)).alias("incident_count"))
+    per_point = incidents.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    zipped = _geo_join(per_point, geocodes, "inner").where(F.col("zip_code").isNotNull())
+    counts = zipped.groupBy("zip_code").agg(F.sum("n").alias("incident_count"))
     usable = zip_income_parsed(zip_income).where(F.col("median_income").isNotNull()).select("zip_code")
     return join_lookup(counts, usable, "zip_code", "left_anti")
 
@@ -83,18 +94,18 @@ def zips_without_income(incidents: DataFrame, geocodes: DataFrame, zip_income: D
 def ungeocoded_incidents_by_area(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Per area: incidents, those without usable coordinates, and located ones with no geocode row.
 
-    Geocode points are deduplicated before the join, so the join only marks
-    whether a point exists and never multiplies incidents.
+    Incidents are counted per area and point before the join, which only marks
+    whether a geocode row exists.
     """
     located = F.coalesce((F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False))
     points = parsed_geocodes(geocodes).select("g_lat", "g_lon").distinct().withColumn("_matched", F.lit(True))
-    rows = incidents.select("area", "lat", "lon").withColumn("_located", located)
+    rows = incidents.groupBy("area", "lat", "lon").agg(F.count(F.lit(1)).alias("n")).withColumn("_located", located)
     cond = F.col("_located") & (F.col("lat") == F.col("g_lat")) & (F.col("lon") == F.col("g_lon"))
     marked = rows.join(points, cond, "left")
     agg = marked.groupBy("area").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.count_if(~F.col("_located")).alias("unlocated_count"),
-        F.count_if(F.col("_located") & F.col("_matched").isNull()).alias("unmatched_count"),
+        F.sum("n").alias("incidents"),
+        F.sum(F.when(~F.col("_located"), F.col("n")).otherwise(0)).alias("unlocated_count"),
+        F.sum(F.when(F.col("_located") & F.col("_matched").isNull(), F.col("n")).otherwise(0)).alias("unmatched_count"),
     )
     located_count = F.col("incidents") - F.col("unlocated_count")
     share = F.when(located_count > 0, F.col("unmatched_count") / located_count)
@@ -291,3 +302,42 @@ def zip_join_strategies(
         LOG.info("%s join:\n%s", strategy, physical_plan(counts))
     schema = "strategy string, joined_rows long, matched_rows long, zip_codes long, seconds double"
     return incidents.sparkSession.createDataFrame(timed, schema)
+
+
+def crime_types_by_income(incidents: DataFrame, geocodes: DataFrame, zip_income: DataFrame) -> DataFrame:
+    """Whether each crime code makes up more of the crime in richer ZIP codes (1) or in poorer ones (-1).
+
+    `income_correlation` is the rank correlation of a ZIP's income and of the
+    crime code's share of its incidents, over all ZIPs with an income and
+    incidents. ZIPs without the crime code share the lowest ranks, which are
+    added as sums, so no row is made for them.
+    """
+    per_point = incidents.groupBy("lat", "lon", "crm_cd").agg(F.count(F.lit(1)).alias("n"))
+    counts = _geo_join(per_point, geocodes, "inner").groupBy("zip_code", "crm_cd").agg(F.sum("n").alias("n"))
+    incomes = zip_top_income(zip_income).where("median_income is not null")
+    counts = materialize(join_lookup(counts, incomes, "zip_code"))
+
+    def mean_rank(value: str, *group: str):
+        """Place by ascending value from 1; equal values get the mean of their places."""
+        same = F.count(F.lit(1)).over(Window.partitionBy(*group, value))
+        return F.rank().over(Window.partitionBy(*group).orderBy(value)) + (same - 1) / 2
+
+    # One row per ZIP: the lookup of incomes bounds this table.
+    zips = counts.groupBy("zip_code", "median_income").agg(F.sum("n").alias("all_n"))
+    zips = materialize(zips.select("zip_code", "all_n", mean_rank("median_income").alias("r")))
+    total = zips.agg(F.count(F.lit(1)).alias("z"), F.sum("r").alias("sum_r"), F.sum(F.col("r") * F.col("r")).alias("sum_rr"))
+    shares = counts.join(zips, "zip_code").withColumn("share", F.col("n") / F.col("all_n"))
+    ranked = shares.withColumn("above_none", mean_rank("share", "crm_cd"))
+    sums = ranked.groupBy("crm_cd").agg(
+        F.sum("n").alias("incidents"), F.count(F.lit(1)).alias("k"), F.sum("r").alias("r"), F.sum("above_none").alias("s"),
+        F.sum(F.col("r") * F.col("above_none")).alias("rs"), F.sum(F.col("above_none") * F.col("above_none")).alias("ss"),
+    )
+    z, sum_r, sum_rr = (total.select(c).scalar() for c in ("z", "sum_r", "sum_rr"))
+    none = z - F.col("k")  # ZIPs without the crime code, at rank (none + 1) / 2; the others come after them
+    low = (none + 1) / 2
+    sum_s = F.col("s") + none * F.col("k") + none * low
+    sum_ss = F.col("ss") + 2 * none * F.col("s") + none * none * F.col("k") + none * low * low
+    sum_rs = F.col("rs") + none * F.col("r") + (sum_r - F.col("r")) * low
+    spread = (z * sum_rr - sum_r * sum_r) * (z * sum_ss - sum_s * sum_s)
+    correlation = F.when(spread > 0, (z * sum_rs - sum_r * sum_s) / F.sqrt(spread))
+    return sums.select("crm_cd", "incidents", correlation.alias("income_correlation"))

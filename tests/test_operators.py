@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import nearest
@@ -66,16 +67,32 @@ def test_nearest_array_matches_brute_force(spark):
 
 def test_nearest_grid_matches_brute_force(spark):
     sites, points, s, p = _sites_and_points(spark, 400, 300, seed=5)
-    result = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], max_array_sites=10)
+    result = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], max_inline_sites=10)
     _check(result, _brute(sites, points))
 
 
 def test_nearest_grid_with_legacy_pi(spark):
     sites, points, s, p = _sites_and_points(spark, 50, 100, seed=9)
-    result = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], pi=3.14, max_array_sites=5)
+    result = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], pi=3.14, max_inline_sites=5)
     _check(result, _brute(sites, points, pi=3.14))
 
 
+@pytest.mark.parametrize("n_sites", [1, 64, 65, 257])
+def test_equally_near_sites_go_by_tiebreak_at_any_number(spark, n_sites):
+    """Every site has a twin with a higher number, and points lie midway between sites on one parallel or meridian."""
+    spots = [(34 + (i // 16) / 64, -118 + (i % 16) / 64) for i in range(-(-n_sites // 2))]
+    sites = [(i, *spots[i % len(spots)]) for i in range(n_sites)]
+    points = [(i, a, b + 1 / 128) for i, (a, b) in enumerate(spots)] + [(1000 + i, a, b) for i, (a, b) in enumerate(spots)]
+    s = spark.createDataFrame(sites[::-1], "sid int, s_lat double, s_lon double")
+    p = spark.createDataFrame(points, "pid int, lat double, lon double")
+    found = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"]).collect()
+    everywhere = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], max_inline_sites=300).collect()
+    assert len(found) == len(points) and sorted(found) == sorted(everywhere)
+    assert all(r.sid == r.pid - 1000 and r.distance_km == 0 for r in found if r.pid >= 1000)
+    nearest_km = {pid: min(haversine(a, b, c, d) for _, c, d in sites) for pid, a, b in points}
+    assert all(math.isclose(r.distance_km, nearest_km[r.pid], rel_tol=1e-9, abs_tol=1e-9) and r.sid < len(spots) for r in found)
+
+
 def test_nearest_without_usable_sites_gives_no_rows(spark):
     s = spark.createDataFrame([(1, None, None)], "sid int, s_lat double, s_lon double")
     p = spark.createDataFrame([(1, 34.0, -118.0)], "pid int, lat double, lon double")

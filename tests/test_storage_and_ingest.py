@@ -35,6 +35,13 @@ def test_csv_round_trip_keeps_text_and_types(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)
 
 
+def test_csv_export_replaces_an_earlier_one(spark, tmp_path):
+    first = storage.export_csv(spark.range(0, 900, 1, 9).selectExpr("id as dr_no", "'a' as status"), f"{tmp_path}/out")
+    assert first.count() == 900
+    second = storage.export_csv(spark.range(2).selectExpr("id as dr_no", "'b' as status"), f"{tmp_path}/out")
+    assert sorted(tuple(r) for r in second.collect()) == [(0, "b"), (1, "b")]
+
+
 def test_published_csv_is_read_by_header(spark, tmp_path):
     # Made-up export files for the test: columns in another order, one unknown, awkward text.
     headers = {c: c.replace("_", " ").upper() for c in REPORT_COLUMNS}
