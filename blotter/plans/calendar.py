@@ -10,7 +10,7 @@ calendar day per area).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -30,6 +30,20 @@ def monthly_counts(incidents: DataFrame, by: tuple[str, ...] = (), date_col: str
     )
 
 
+MONTH_SHARE = 0.05  # of a usual month's incidents: months with fewer do not begin or end the data
+
+
+def covered_months(monthly: DataFrame) -> tuple[Column, Column]:
+    """First and last month that `monthly` (month number `m`, incidents `n`) covers.
+
+    A few mistyped dates, long before the others or in the future, move neither.
+    """
+    totals = monthly.groupBy("m").agg(F.sum("n").alias("n"))
+    usual = totals.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).scalar()  # the month that an average incident is in
+    covered = totals.where(F.col("n") >= usual * MONTH_SHARE)
+    return covered.agg(F.min("m")).scalar(), covered.agg(F.max("m")).scalar()
+
+
 def top_months_per_year(incidents: DataFrame, k: int = 3, ties: str = "row_number", date_col: str = "date_rptd") -> DataFrame:
     """The k busiest report months of every year.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import age_band, is_arrest, mocode_set, part_of_day, weapon_category
+from blotter.plans.calendar import covered_months
 from blotter.session import materialize
 
 CATEGORICAL_FEATURES = ("crm_cd", "area_text", "premis_cd", "weapon_category", "vict_sex", "vict_descent", "age_band", "part_of_day")
@@ -147,7 +148,8 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
     Model per area: a linear trend fitted by least squares to all months from
     its first to its last (empty months count 0), plus a month-of-year effect
     equal to the mean residual of that calendar month. Reports whose area is
-    unreadable are forecast as one area, NULL. Forecasts are clipped at zero.
+    unreadable are forecast as one area, NULL. Months that only mistyped dates
+    lie in are left out. Forecasts are clipped at zero.
     Returns area, year, month, forecast_count, trend (the fitted trend part)
     and season (the month-of-year effect).
     """
@@ -157,6 +159,8 @@ def monthly_count_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
         .groupBy("area", (F.year(d) * 12 + F.month(d) - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    first, last = covered_months(monthly)
+    monthly = materialize(monthly.where((F.col("m") >= first) & (F.col("m") <= last)))
     spans = monthly.groupBy("area").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
     grid = spans.select("area", "last_m", F.explode(F.sequence("first_m", "last_m")).alias("m"))
     hist = _with_area(grid, monthly, "m").select(

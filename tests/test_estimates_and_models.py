@@ -90,7 +90,9 @@ def test_forecast_learns_from_all_months_of_every_area(spark):
     counts = [5 + min(i, 84) // 4 + 9 * (i % 12 == 2) for i in range(120)]
     counts[50] = 0
     months = spark.createDataFrame([(a, i, n) for a in (7, None) for i, n in enumerate(counts) if n], "area int, i int, n int")
-    reports = months.selectExpr("area", "add_months(date'2010-01-01', i) AS date_rptd", "explode(sequence(1, n))")
+    reports = months.selectExpr("area", "add_months(date'2010-01-01', i) AS date_rptd", "explode(sequence(1, n)) AS n")
+    mistyped = spark.createDataFrame([(7, "2099-01-01"), (7, "1910-01-01")], "area int, day string").selectExpr("area", "date(day)", "1")
+    reports = reports.union(mistyped)
     slope, level = np.polyfit(range(120), counts, 1)
     season = [np.mean([counts[i] - level - slope * i for i in range(m, 120, 12)]) for m in range(6)]
     got = {(r["area"], r["year"], r["month"]): r["forecast_count"] for r in models.monthly_count_forecast(reports).collect()}
