@@ -4,6 +4,10 @@ A document is a bag of sentences. Each sentence gets a probability from its
 words, and the document's is their noisy-or: one toxic sentence is enough. Only
 documents carry labels; the gradient reaches the sentences through the noisy-or,
 so the same model also says which sentence offends.
+
+What words don't explain is one base rate, the same for short and long documents.
+When a document is scored, sentences that are likelier harmless than not don't
+add up, however many there are: without a worse one, the likeliest alone counts.
 """
 
 from __future__ import annotations
@@ -46,27 +50,33 @@ class WordLogits(dict):
 
 
 class ToxicityModel:
-    """A weight for each word or beginning that matters, and the logit of a sentence without any."""
+    """A weight for each word or beginning that matters.
+
+    `bias` is added to the weights of a sentence's words, and `base` is the logit of a document without any.
+    """
 
-    def __init__(self, weights: dict[str, float], bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, weights: dict[str, float], bias: float, base: float):
+        self.weights, self.bias, self.base = weights, bias, base
         self._logits = WordLogits(weights)
 
     def __reduce__(self):
-        return ToxicityModel, (self.weights, self.bias)
+        return ToxicityModel, (self.weights, self.bias, self.base)
 
     def score(self, text: str | None) -> tuple[float, str | None, float]:
         """The document's probability, its likeliest sentence (None if no word is known) and that one's probability."""
         text = text or ""
         value = self._logits
-        sentences = [s for s in SENTENCE_END.split(text) if s] or [""]
+        worst, highest, safe = None, self.base, 0.0  # -log of the chance that no offending sentence is toxic
         if any(value[w] for w in set(WORD.findall(text.lower()))):
-            logits = np.array([self.bias + sum(value[w] for w in set(WORD.findall(s.lower()))) for s in sentences])
-            worst = sentences[int(logits.argmax())]
-        else:
-            logits, worst = np.full(len(sentences), self.bias), None
-        safe = float(np.logaddexp(0, logits).sum())  # -log of the chance that no sentence is toxic
-        return 1 - float(np.exp(-safe)), worst, float(1 / (1 + np.exp(-logits.max())))
+            for sentence in SENTENCE_END.split(text):
+                weights = [value[w] for w in set(WORD.findall(sentence.lower()))]
+                if any(weights):
+                    logit = self.bias + sum(weights)
+                    safe += float(np.logaddexp(0, logit)) if logit >= 0 else 0.0
+                    if worst is None or logit > highest:
+                        worst, highest = sentence, logit
+        likeliest = float(1 / (1 + np.exp(-highest)))
+        return (1 - float(np.exp(-safe)) if safe else likeliest), worst, likeliest
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -100,7 +110,7 @@ def fit(texts: list[str], labels: list[int], stands_for: Sequence[float] = (1.0,
     """
     y = np.array(labels, float)
     if len(set(labels)) < 2:
-        return ToxicityModel({}, 5.0 if labels and labels[0] else -12.0)
+        return ToxicityModel({}, 0.0, 5.0 if labels and labels[0] else -12.0)
     toxic, other = Counter(), Counter()
     for text, label in zip(texts, labels):
         (toxic if label else other).update({f for w in set(WORD.findall(text.lower())) for f in features(w)})
@@ -109,25 +119,28 @@ def fit(texts: list[str], labels: list[int], stands_for: Sequence[float] = (1.0,
     index = {w: i for i, w in enumerate(words)}
     owner, hits = [], []
     for bag, text in enumerate(texts):
-        for sentence in [s for s in SENTENCE_END.split(text) if s] or [""]:
+        for sentence in SENTENCE_END.split(text):
             found = {f for w in WORD.findall(sentence.lower()) for f in features(w) if f in index}
-            hits += [(len(owner), index[f]) for f in sorted(found)]
-            owner.append(bag)
-    owner = np.array(owner)
+            if found:
+                hits += [(len(owner), index[f]) for f in sorted(found)]
+                owner.append(bag)
+    owner = np.array(owner, np.int64)
     weight = np.where(y == 1, stands_for[1], stands_for[0])
     weight = weight / weight.mean()
     row, col = np.array(hits, np.int64).reshape(-1, 2).T
-    parameters = np.append(np.zeros(len(words)), -5.0)
+    parameters = np.append(np.zeros(len(words)), [-5.0, -5.0])  # weights, bias and base
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for t in range(1, epochs + 1):
-        logits = parameters[-1] + np.bincount(row, parameters[col], len(owner))
-        safe = np.bincount(owner, np.logaddexp(0, logits), len(texts))  # -log P(no toxic sentence)
+        logits = parameters[-2] + np.bincount(row, parameters[col], len(owner))
+        base = parameters[-1]
+        safe = np.logaddexp(0, base) + np.bincount(owner, np.logaddexp(0, logits), len(texts))  # -log P(nothing toxic)
         pull = np.where(y == 1, -1 / np.maximum(np.expm1(np.minimum(safe, 500)), 1e-3), 1.0)
         slope = (weight * pull)[owner] / (1 + np.exp(-logits))
-        gradient = np.append(np.bincount(col, slope[row], len(words)) + SHRINK * parameters[:-1], slope.sum())
+        of_words = np.bincount(col, slope[row], len(words)) + SHRINK * parameters[:-2]
+        gradient = np.concatenate([of_words, [slope.sum(), (weight * pull).sum() / (1 + np.exp(-base))]])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= step * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-9)
-    return ToxicityModel(dict(zip(words, parameters[:-1].tolist())), float(parameters[-1]))
+    return ToxicityModel(dict(zip(words, parameters[:-2].tolist())), *parameters[-2:].tolist())
 
 
 def _chi_square(toxic: Counter, other: Counter, n_toxic: int, n_other: int) -> dict[str, float]:

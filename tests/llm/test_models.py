@@ -76,3 +76,17 @@ def test_toxicity_does_not_depend_on_how_many_labels_are_sampled(spark):
         model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), max_rows=max_rows)
         assert 0.15 < model.score("You grobnik number 5.")[0] < 0.35
         assert model.score("A calm line.")[0] < 0.05
+
+
+def test_long_texts_are_no_more_toxic_than_their_sentences(spark, data_root):
+    """A thousand harmless documents in one, with and without a made-up toxic line."""
+    folder = held_out(data_root)
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels)
+    clean = docs.join(labels.where("toxic = 0"), "doc_id").orderBy("doc_id").select("text").limit(1100).toPandas()["text"]
+    harmless = [t for t in clean if model.score(t)[0] < 0.5][:1000]
+    assert len(harmless) == 1000
+    assert model.score("\n".join(harmless))[0] < 0.5
+    insult = "You are a pathetic and worthless moron."
+    p, worst, _ = model.score("\n".join([*harmless[:500], insult, *harmless[500:]]))
+    assert p > 0.5 and worst == insult
