@@ -45,15 +45,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without strings of 200 bytes that occur more than once; `n_chars` is counted anew.
+    """All documents, without strings of 200 bytes that occur more than once.
 
-    Characters that a cut splits are dropped.
+    Characters that a cut splits are dropped, and `n_chars` is counted anew.
+    Documents without such a string stay as they are, also where text is NULL.
     """
-    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("row"), "text")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    rows = docs.select(F.struct(others, F.col("text").isNull().alias("no_text")).alias("row"), "text")
     left = repeats.remove_repeats(rows, "row", min_bytes=200)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = left.select("row.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*docs.columns)
+    kept, cut = F.col("kept").cast("string"), F.col("n_removed") > 0
+    whole = F.when(cut, F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))).otherwise(kept)
+    texts = left.select("row.others.*", F.when(~F.col("row.no_text"), whole).alias("text"), cut.alias("_cut"))
+    counted = F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return texts.withColumn("n_chars", counted).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
