@@ -43,12 +43,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
-        self._keep([], [])
+        self.words = pa.array([], pa.string())  # with as many `sizes`, and their `ids` one after another
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _keep(self, words: list[str], ids: list[np.ndarray]) -> None:
-        self.numbers = {w: i for i, w in enumerate(words)}
-        self.sizes = np.array([len(i) for i in ids], np.int64)
-        self.ids = np.concatenate([np.zeros(0, np.uint32), *ids])
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, or -1."""
+        return pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(zero_copy_only=False)
 
     def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
         """The ids of these words, one after another."""
@@ -59,24 +59,24 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.numbers]
-        if len(self.numbers) + len(new) > self.remember:
-            known = [w for w in words if w in self.numbers]
-            numbers = np.array([self.numbers[w] for w in known], np.int64)
-            ends = np.cumsum(self.sizes[numbers])
-            self._keep(known, np.split(self._ids_of(numbers), ends[:-1]) if known else [])
+    def _add(self, words: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.words = pa.concat_arrays([self.words, words])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+
+    def _learn(self, words: pa.Array) -> None:
+        at = self._numbers(words)
+        new = words.filter(pa.array(at < 0)).to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) + len(new) > self.remember:
+            kept = at[at >= 0]
+            self.words, self.sizes, self.ids = self.words.take(pa.array(kept)), self.sizes[kept], self._ids_of(kept)
         # "word." is "word" and "."; most words with a stop are known without it.
         stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha()}
-        plain = list({stems.get(w, w) for w in new}.union((".", ",")) - self.numbers.keys())
-        self._add(plain, self._encode(plain))
-        parts = np.array([n for w, stem in stems.items() for n in (self.numbers[stem], self.numbers[w[-1]])], np.int64)
-        self._add(list(stems), [self._ids_of(parts)], self.sizes[parts].reshape(-1, 2).sum(axis=1))
-
-    def _add(self, words: list[str], ids: list[np.ndarray], sizes: np.ndarray | None = None) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.sizes = np.concatenate([self.sizes, [len(i) for i in ids] if sizes is None else sizes]).astype(np.int64)
-        self.ids = np.concatenate([self.ids, *ids])
+        plain = pa.array({stems.get(w, w) for w in new}.union((".", ",")), pa.string())
+        plain = plain.filter(pa.array(self._numbers(plain) < 0))
+        found = self._encode(plain.to_pylist())
+        self._add(plain, np.array([len(i) for i in found], np.int64), np.concatenate([np.zeros(0, np.uint32), *found]))
+        parts = self._numbers(pa.array([p for w, stem in stems.items() for p in (stem, w[-1])], pa.string()))
+        self._add(pa.array(stems, pa.string()), self.sizes[parts].reshape(-1, 2).sum(axis=1), self._ids_of(parts))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; NULL has none."""
@@ -86,11 +86,9 @@ class WordEncoder:
             whole |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
         split = pc.ascii_split_whitespace(pc.if_else(pa.array(whole), "", lower))
         coded = pc.drop_null(pc.list_flatten(split)).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([w for w in words if w])
-        self.numbers.setdefault("", -1)  # what splitting leaves at the ends of a text
-        number = np.array([self.numbers[w] for w in words], np.int64)[coded.indices.to_numpy()]
-        del self.numbers[""]
+        self._learn(coded.dictionary.filter(pc.not_equal(coded.dictionary, "")))
+        # Splitting leaves an empty word at the ends of some texts, which has no number.
+        number = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         places = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[number >= 0]
         number = number[number >= 0]
         lengths = np.bincount(places, self.sizes[number], len(texts)).astype(np.int64)

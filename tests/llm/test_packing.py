@@ -93,4 +93,4 @@ def test_encoder_that_forgets_words(tokenizer_file):
         found = encoder.encode(pa.array([text, None, "the end."], pa.string()))
         expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in (text, None, "the end.")]
         assert [ids.tolist() for ids in found] == expected
-        assert len(encoder.numbers) < 60
+        assert len(encoder.words) < 60
