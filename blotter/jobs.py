@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and the folder holding the tables.
 
-The folder holds `reports_archive`, `reports_current`, `geocodes`,
+The folder holds `reports_archive`, `reports_current`, `reports_coded`, `geocodes`,
 `zip_income` and `police_stations` as Parquet (see `blotter.sources`). Each job
 reads what it needs, runs one analysis and returns its result as a DataFrame;
 some run Spark jobs before they return. Jobs that write tables put them under
