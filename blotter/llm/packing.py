@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from blotter.session import materialize
 
-REMEMBERED_WORDS = 1_200_000
-SLICE_BYTES = 8_000_000
+REMEMBERED_WORDS = 600_000
+SLICE_BYTES = 4_000_000
 
 
 class WordEncoder:
