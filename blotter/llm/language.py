@@ -9,7 +9,6 @@ probabilities are the mean over windows, weighted by the bytes in them.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ FILTERS = 16  # of each width
 EMBEDDING = 8
 TOGETHER = 64  # windows in one matrix product
 LEAST_TEXTS = 300  # with fewer, a language of one text in some thousand is hardly learnt
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -167,7 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         import pandas as pd
 
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        at = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
+        at = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         for a in range(0, len(at), TOGETHER):
             some = at[a : a + TOGETHER]
             bodies = [texts.iloc[i].encode() for i in some]

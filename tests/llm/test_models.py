@@ -10,7 +10,7 @@ from blotter.llm import language, toxicity
 from blotter.llm.jobs import document_languages, document_toxicity
 
 SCHEMA = "doc_id long, text string, lang_pred string, toxicity string"
-ODD = [(1, None, "used", "used"), (2, "", "used", "used"), (3, "12 -- ?!\n", "used", "used"), (4, "the " * 60_000, "used", "used"), (4, "é", "", "")]
+ODD = [(1, None, "used", "used"), (2, "", "used", "used"), (3, "12 -- ?!\n", "used", "used"), (4, "the " * 60_000, "used", "used"), (4, "é", "", ""), (5, "½ ² ① 12", "", "")]
 
 
 def held_out(data_root: str) -> str:
@@ -50,11 +50,11 @@ def test_odd_texts(spark):
     model = language.fit([b"the cat and the dog", b"le chat et le chien"] * 20, ["en", "fr"] * 20)
     for m in (model, None):
         rows = language.identify(docs, m).collect()
-        assert len(rows) == 5 and all(0 <= r.lang_score <= 1 for r in rows)
-        assert {r.doc_id for r in rows if r.lang_pred == "und"} >= {1, 2, 3}
+        assert len(rows) == 6 and all(0 <= r.lang_score <= 1 for r in rows)
+        assert {r.doc_id for r in rows if r.lang_pred == "und"} >= {1, 2, 3, 5}
     labels = docs.select("doc_id", F.lit(1).alias("toxic")).limit(0)
     rows = toxicity.score(docs, toxicity.train(docs, labels)).collect()
-    assert len(rows) == 5 and all(0 <= float(r.toxicity) < 0.5 for r in rows)
+    assert len(rows) == 6 and all(0 <= float(r.toxicity) < 0.5 for r in rows)
     assert language.identify(docs.limit(0), language.train(docs.limit(0), language_col="lang_pred")).count() == 0
 
 
