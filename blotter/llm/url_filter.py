@@ -1,7 +1,8 @@
 """Allow or block URLs: by a list of host and path rules, else by gradient-boosted trees on how the URL looks.
 
 Method of the trees: lexical features (lengths, depth, digit ratio, entropy,
-parameter counts, statistics of the host's suffix), trained on labelled URLs.
+parameter counts, statistics of the host's suffix and of the path's first part),
+trained on labelled URLs.
 Everything is DataFrame functions and Spark's own trees.
 """
 
@@ -16,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.sampling import bounded_sample
+from blotter.llm.sampling import bounded_sample, place_of
 from blotter.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -71,8 +72,13 @@ def entropy(text: Column) -> Column:
     return F.coalesce(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
 
+def section_of(path: Column) -> Column:
+    """The path's first part, without slashes."""
+    return F.split_part(path, F.lit("/"), F.lit(2))
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
-    """Adds the numeric features of `url`, `host` and `path` that the trees use, and `suffix`."""
+    """Adds the numeric features of `url`, `host` and `path` that the trees use, `suffix` and `section`."""
     url = F.coalesce(F.col("url"), F.lit(""))
     length = F.length(url)
     digits = length - F.length(F.translate(url, "0123456789", ""))
@@ -88,57 +94,75 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "parameters": count(url, "=").cast("double"),
         "url_entropy": entropy(url),
         "suffix": F.substring_index("host", ".", -1),
+        "section": section_of(F.col("path")),
     })
 
 
 FEATURES = ("url_length", "host_length", "path_length", "path_depth", "host_depth", "hyphens", "digit_ratio",
-            "parameters", "url_entropy", "suffix_share", "suffix_blocked")
-BROADCAST_SUFFIXES = 100_000  # hosts without a dot are their own suffix, so there can be more
+            "parameters", "url_entropy", "suffix_rarity", "section_blocked")
+BROADCAST_KEYS = 100_000  # larger tables of statistics are joined by a shuffle
+UNSEEN_RARITY = 64.0
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trained trees with the suffix statistics they were trained on."""
+    """Trained trees with the statistics they were trained on."""
 
     trees: PipelineModel
-    suffixes: DataFrame  # suffix, suffix_share, suffix_blocked
+    suffixes: DataFrame  # suffix, suffix_rarity
+    sections: DataFrame  # section, section_blocked
+
+
+def _small_if_counted(table: DataFrame) -> DataFrame:
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_KEYS else table
 
 
 def suffix_statistics(urls: DataFrame) -> DataFrame:
-    """Each suffix's share of all `urls`, and of its labelled ones the blocked share, smoothed towards one half."""
-    suffix = F.substring_index("host", ".", -1).alias("suffix")
-    label = F.when(F.col("blocked").isin(0.0, 1.0), F.col("blocked"))
-    counts = materialize(urls.groupBy(suffix).agg(
-        F.count("*").alias("n"), F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0.0)).alias("blocked")
-    ))
-    size = counts.agg(F.sum("n").alias("urls"), F.count("*").alias("suffixes")).first()
-    statistics = counts.select(
-        "suffix",
-        (F.col("n") / F.lit(size.urls)).alias("suffix_share"),
-        ((F.col("blocked") + 10) / (F.col("labelled") + 20)).alias("suffix_blocked"),
-    )
-    return F.broadcast(statistics) if size.suffixes <= BROADCAST_SUFFIXES else statistics
+    """How rare each suffix is among all `urls`: 0 for over half of them, 1 for over a quarter, and so on.
+
+    Whole steps keep trees from telling single suffixes apart. Rules often name a
+    suffix only to block, or only to allow, which says nothing on its other URLs.
+    """
+    counts = materialize(urls.groupBy(F.substring_index("host", ".", -1).alias("suffix")).count())
+    total = counts.agg(F.sum("count")).first()[0]
+    return _small_if_counted(counts.select("suffix", F.floor(F.log2(F.lit(total) / F.col("count"))).cast("double").alias("suffix_rarity")))
+
+
+def section_statistics(labelled: DataFrame) -> DataFrame:
+    """The blocked share of URLs with each first part of the path, drawn towards one half where there are few."""
+    share = (F.sum("blocked") + 10) / (F.count("*") + 20)
+    return _small_if_counted(labelled.groupBy(section_of(F.col("path")).alias("section")).agg(share.alias("section_blocked")))
 
 
-def with_suffixes(features: DataFrame, suffixes: DataFrame) -> DataFrame:
-    return features.join(suffixes, "suffix", "left").fillna({"suffix_share": 0.0, "suffix_blocked": 0.5})
+def _with_statistics(features: DataFrame, suffixes: DataFrame, sections: DataFrame) -> DataFrame:
+    joined = features.join(suffixes, "suffix", "left").join(sections, "section", "left")
+    return joined.fillna({"suffix_rarity": UNSEEN_RARITY, "section_blocked": 0.5})
 
 
 def train(labelled: DataFrame, max_rows: int = 5000, trees: int = 10, depth: int = 4) -> UrlModel | None:
-    """Fit trees on at most `max_rows` URLs; None unless both labels occur.
+    """Fit trees on at most `max_rows` URLs; None unless both labels occur among them.
 
-    `labelled` has `url`, `host`, `path` and `blocked` (0.0 or 1.0; the trees do
-    not learn from other rows). Statistics of suffixes come from all rows.
+    `labelled` has `url`, `host`, `path` and `blocked` (0.0 or 1.0; other rows
+    count for the rarity of suffixes only). Half of the labelled URLs give the
+    statistics of sections and the other half trains the trees, so that no URL's
+    own label is among its features.
     """
     usable = labelled.where(F.col("blocked").isin(0.0, 1.0)).select("url", "host", "path", "blocked")
-    sample = materialize(lexical_features(bounded_sample(usable, "url", max_rows)).coalesce(1))
+    counted = place_of("url", seed=5) < 0.5
+    sample = materialize(lexical_features(bounded_sample(usable.where(~counted), "url", max_rows)).repartition(1))
     if sample.select("blocked").distinct().count() < 2:
         return None
-    suffixes = suffix_statistics(labelled)
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features")]
-    data = stages[0].transform(with_suffixes(sample, suffixes)).select("features", "blocked")
+    statistics = suffix_statistics(labelled), section_statistics(usable.where(counted))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    data = assembler.transform(_with_statistics(sample, *statistics)).select("features", "blocked")
     model = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=trees, maxDepth=depth, seed=11).fit(data)
-    return UrlModel(PipelineModel([stages[0], model]), suffixes)
+    return UrlModel(PipelineModel([assembler, model]), *statistics)
+
+
+def score(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """`urls` (with `url`, `host` and `path`) and the trees' `prediction`: 1.0 to block, 0.0 to allow."""
+    return model.trees.transform(_with_statistics(lexical_features(urls), model.suffixes, model.sections))
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", max_rows: int = 5000) -> DataFrame:
@@ -157,7 +181,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", max_row
     blocked = F.when(F.col("by_rule") == "block", 1.0).when(F.col("by_rule") == "allow", 0.0)
     model = train(urls.withColumn("blocked", blocked), max_rows)
     if model:
-        scored = model.trees.transform(with_suffixes(lexical_features(urls), model.suffixes))
+        scored = score(urls, model)
         by_looks = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     else:
         scored, by_looks = urls, F.lit("allow")

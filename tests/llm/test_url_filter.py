@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from blotter.llm.url_filter import Rule, entropy, judge, train
+from blotter.llm.jobs import URL_RULES
+from blotter.llm.url_filter import Rule, entropy, judge, score, train
 
 RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "net", "/x")]
@@ -47,13 +49,32 @@ def test_trees_learn_from_rules(spark):
     assert [got[400 + i] for i in range(40)] == ["block"] * 20 + ["allow"] * 20
 
 
-def test_suffix_statistics_count_all_urls(spark):
-    """Made-up sites: half of them have a suffix without labels, and few of the others are sampled."""
-    rows = [(f"http://s{i}.{s}/", f"s{i}.{s}", "/", b) for s, b, n in (("com", 0.0, 300), ("net", 1.0, 200), ("org", None, 500))
+def test_statistics(spark):
+    """Made-up sites: suffixes are counted over all URLs, sections over labelled ones, and few of them are sampled."""
+    rows = [(f"http://s{i}.{s}/{s}/", f"s{i}.{s}", f"/{s}/", b) for s, b, n in (("com", 0.0, 300), ("net", 1.0, 100), ("org", None, 600))
             for i in range(n)]
     model = train(spark.createDataFrame(rows, "url string, host string, path string, blocked double"), max_rows=100)
-    got = {r.suffix: (r.suffix_share, r.suffix_blocked) for r in model.suffixes.collect()}
-    assert got == {"com": (0.3, 10 / 320), "net": (0.2, 210 / 220), "org": (0.5, 0.5)}
+    assert {tuple(r) for r in model.suffixes.collect()} == {("com", 1.0), ("net", 3.0), ("org", 0.0)}
+    blocked = dict(map(tuple, model.sections.collect()))
+    assert blocked.keys() == {"com", "net"} and blocked["com"] < 0.1 and 0.8 < blocked["net"] < 1
+
+
+def test_hosts_left_out_of_training(spark, data_root):
+    """Sites that rules decide, but that training did not see, mostly get the rules' verdict."""
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.1", "pages.parquet")).select("page_id", "url")
+    judged = judge(pages, URL_RULES)
+    verdicts = {(r.suffix, r.verdict): r["count"] for r in judged.where("rule is null").groupBy(
+        F.substring_index("host", ".", -1).alias("suffix"), "verdict").count().collect()}
+    assert all(verdicts.get((s, v), 0) > 50 for s in ("net", "org") for v in ("allow", "block"))
+    blocked = F.when(F.col("rule").isNotNull(), (F.col("verdict") == "block").cast("double"))
+    known = judged.select("url", "host", "path", blocked.alias("blocked"))
+    left_out = F.crc32("host") % 4 == 0
+    model = train(known.withColumn("blocked", F.when(~left_out, F.col("blocked"))))
+    rows = score(known.where(left_out & F.col("blocked").isNotNull()), model)
+    recall = {r.blocked: r.right for r in rows.groupBy("blocked").agg(
+        F.avg((F.col("prediction") == F.col("blocked")).cast("int")).alias("right")).collect()}
+    print(verdicts, recall)
+    assert (recall[0.0] + recall[1.0]) / 2 > 0.7  # guessing gives 0.5
 
 
 def test_entropy(spark):
