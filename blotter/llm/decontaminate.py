@@ -6,13 +6,14 @@ given Hamming radius of a window; an exact similarity of weighted word shingles
 then verifies each candidate.
 
 Windows are taken wherever a document and an item share a word shingle. A window
-that shares none has similarity 0, so it need not be fingerprinted.
+that shares none has similarity 0, so it need not be fingerprinted. Nor need any
+window for an item of which the whole document holds too few shingles.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -90,12 +91,19 @@ class ItemIndex:
             for w in words:
                 self.codes.setdefault(w, xxhash.xxh64_intdigest(w) | 1)
         # Rolling hashes of item shingles, by shingle length: items under `size` words are one short shingle.
-        self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for n, (_, words) in enumerate(split):
-            run = min(size, len(words))
-            for at, h in enumerate(self._rolling(words, run).tolist()):
-                self.places[run][h].append((n, at))
-        self.known = {run: np.sort(np.fromiter(found, np.uint64, len(found))) for run, found in self.places.items()}
+        self.runs = np.minimum(size, np.array(self.lengths, np.int64))
+        self.places = {int(run): self._places_of(split, int(run)) for run in np.unique(self.runs)}
+
+    def _places_of(self, split: list, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes in order, where each one's places begin, and the item and first word of every place."""
+        own = np.flatnonzero(self.runs == run)
+        hashes = [self._rolling(split[n][1], run) for n in own]
+        sizes = [len(h) for h in hashes]
+        joined = np.concatenate(hashes)
+        order = np.argsort(joined, kind="stable")
+        known, begins = np.unique(joined[order], return_index=True)
+        first_words = np.concatenate([np.arange(n) for n in sizes])
+        return known, np.append(begins, len(joined)), np.repeat(own, sizes)[order], first_words[order]
 
     def _rolling(self, words: list[str], run: int) -> np.ndarray:
         """A hash of each run of words; 0 where a word is in no item."""
@@ -114,12 +122,24 @@ class ItemIndex:
         """(item id, first word, words, bits apart, similarity) of the best window for each item found."""
         words = words_of(text)
         windows = set()
-        for run, known in self.known.items():
+        for run, (known, begins, items, first_words) in self.places.items():
             rolling = self._rolling(words, run)
             at = np.minimum(np.searchsorted(known, rolling), len(known) - 1)
-            for i in np.flatnonzero((known[at] == rolling) & (rolling != 0)).tolist():
-                for n, place in self.places[run][int(rolling[i])]:
-                    length = self.lengths[n]
+            hits = np.flatnonzero((known[at] == rolling) & (rolling != 0))
+            if not len(hits):
+                continue
+            # A window shares at most the item's shingles that the document holds, and must share `least` of them.
+            shared = np.zeros(len(self.ids), np.int64)
+            for k in np.unique(at[hits]):
+                np.add.at(shared, items[begins[k] : begins[k + 1]], 1)
+            enough = shared >= least * (self.lengths - self.runs + 1) - 1e-6
+            wanted: dict[int, list[tuple[int, int]]] = {}
+            for k in np.unique(at[hits]).tolist():
+                places = np.arange(begins[k], begins[k + 1])
+                places = places[enough[items[places]]]
+                wanted[k] = [(self.lengths[n], p) for n, p in zip(items[places].tolist(), first_words[places].tolist())]
+            for i in hits.tolist():
+                for length, place in wanted[int(at[i])]:
                     windows.add((max(0, min(i - place, len(words) - length)), length))
         best: dict[int, tuple] = {}
         for first, length in sorted(windows):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
-
-from blotter.llm.decontaminate import HammingIndex, contaminated_passages, shingles, similarity, words_of
+from blotter.llm import decontaminate
+from blotter.llm.decontaminate import (
+    HammingIndex, ItemIndex, contaminated_passages, shingles, simhash, similarity, words_of,
+)
 
 SCHEMA = "doc_id long, text string, item_id string, similarity string"
 
@@ -51,6 +53,18 @@ def test_alike_passage_with_distant_fingerprint(spark):
     assert [(x.bits_apart, x.similarity) for x in contaminated_passages(docs, benchmark).collect()] == [(20, 0.8)]
 
 
+def test_common_phrase_opens_no_windows(monkeypatch):
+    """Made-up items that start alike: a text with that start is compared with none, one that quotes an item with that item."""
+    r = random.Random(4)
+    start = "which of the following is "
+    items = [(i, start + " ".join(f"w{r.randrange(10**6)}" for _ in range(30))) for i in range(200)]
+    index = ItemIndex(items, 5, 23)
+    compared = []
+    monkeypatch.setattr(decontaminate, "simhash", lambda bag: compared.append(bag) or simhash(bag))
+    assert index.search(f"{start} true " * 5 + "more " * 50, 0.8) == [] and not compared
+    assert [hit[0] for hit in index.search(f"so {items[7][1]} or {start} it", 0.8)] == [7]
+
+
 def test_index_returns_all_within_radius():
     r = random.Random(1)
     prints = [r.getrandbits(64) for _ in range(300)]
