@@ -25,6 +25,7 @@ from blotter.session import materialize
 
 HASH_SEED = 42
 SLICE = 1 << 16
+LARGE = 1000  # a fingerprint is common if over one in so many rows has it, so there are fewer of these
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
@@ -91,16 +92,25 @@ def near_duplicate_groups(
     if not max_bits < blocks <= 32:
         raise ValueError("blocks must exceed max_bits")
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least_id")))
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least_id"), F.count("*").alias("n")))
     links = materialize(_links(classes.select("fingerprint"), max_bits, blocks))
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     groups = connected_components(linked, links).withColumnRenamed("id", "fingerprint")
     grouped = groups.join(classes, "fingerprint")
     named = grouped.join(grouped.groupBy("component").agg(F.min("least_id").alias("group_id")), "component")
     labels = classes.join(named.select("fingerprint", "group_id"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "least_id").alias("component_id")
+        "fingerprint", F.coalesce("group_id", "least_id").alias("component_id"), "n"
     )
-    return prints.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _labelled(prints, materialize(labels)).select(id_col, "fingerprint", "component_id")
+
+
+def _labelled(prints: DataFrame, labels: DataFrame) -> DataFrame:
+    """Joins on `fingerprint`. Rows of common fingerprints stay where they are, so no task gets all copies of a text."""
+    total = labels.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_common = F.col("n") * LARGE > total
+    common = F.broadcast(labels.where(is_common))
+    rest = prints.join(common, "fingerprint", "left_anti").join(labels.where(~is_common), "fingerprint")
+    return prints.join(common, "fingerprint").unionByName(rest)
 
 
 def _links(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
