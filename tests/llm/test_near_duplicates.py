@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from blotter.llm import near_duplicates
 from blotter.llm.near_duplicates import _links, fingerprints, near_duplicate_groups
 from blotter.operators.components import connected_components
 
@@ -82,3 +83,15 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert sorted((x.doc_id or 0, x.component_id or 0) for x in got) == [(0, 0), (0, 3), (3, 3), (3, 3)]
     assert fingerprints(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_common_and_rare_fingerprints_are_labelled_alike(spark, monkeypatch):
+    """Made-up texts: one is half of all rows, and the others occur once or twice."""
+    texts = ["the same words again and again"] * 40 + [f"text {i // 2} of its own kind {i // 2 * 7919}" for i in range(39)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for large in (1, 4, 1000):  # none, one and all fingerprints are common
+        monkeypatch.setattr(near_duplicates, "LARGE", large)
+        found.append(sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect())))
+    assert len(found[0]) == len(texts) and found[0] == found[1] == found[2]
+    assert {r[2] for r in found[0][:40]} == {0}
