@@ -71,6 +71,13 @@ def test_series_follow_long_chains(spark):
     assert {(r.series_id, r.series_size) for r in found} == {(71, 30)} and len(found) == 30
 
 
+def test_series_of_reports_with_many_codes(spark):
+    """Made-up reports of 2,000 codes each, of which neighbours share two: their pairs of codes would be 60 million."""
+    rows = [(n, "A", DAY + dt.timedelta(n), 34.0, -118.0, " ".join(f"{c:06d}" for c in range(1998 * n, 1998 * n + 2000))) for n in range(1, 31)]
+    found = linked_crime_series(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.series_id, r.series_size) for r in found} == {(1, 30)} and len(found) == 30
+
+
 def risk_of(rows: list[tuple]) -> dict:
     usable = sorted({r[:5] for r in rows if r[2] and r[3] and r[4]})
     near, soon, both, every = Counter(), Counter(), Counter(), Counter()
