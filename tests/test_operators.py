@@ -71,6 +71,17 @@ def test_nearest_grid_matches_brute_force(spark):
     _check(result, _brute(sites, points))
 
 
+def test_nearest_grid_has_finer_cells_where_sites_are_dense(spark):
+    rnd = random.Random(6)
+    sites = [(i, f"S{i}", 34 + rnd.random() * 0.02, -118 + rnd.random() * 0.02) for i in range(1500)]
+    points = [(j, 34 + rnd.random() * 0.03, -118 + rnd.random() * 0.03) for j in range(100)]
+    s = spark.createDataFrame(sites, "sid int, name string, s_lat double, s_lon double")
+    p = spark.createDataFrame(points, "pid int, lat double, lon double")
+    _check(nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"]), _brute(sites, points))
+    placed = s.select(F.col("s_lat").alias("_lat"), F.col("s_lon").alias("_lon"))
+    assert nearest._finer_levels(placed) == 2 and nearest._finer_levels(placed.limit(8)) == 0
+
+
 def test_nearest_grid_with_legacy_pi(spark):
     sites, points, s, p = _sites_and_points(spark, 50, 100, seed=9)
     result = nearest.nearest_site(p, s, "lat", "lon", "s_lat", "s_lon", tiebreak=["sid"], pi=3.14, max_inline_sites=5)
@@ -108,6 +119,15 @@ def test_connected_components_of_a_long_chain(spark):
     assert labels[100] == labels[101] == 100
 
 
+def test_connected_components_of_a_chain_in_no_order(spark):
+    ids = list(range(1, 3000))
+    random.Random(2).shuffle(ids)
+    v = spark.createDataFrame([(i,) for i in [*ids, 5000]], "id int")
+    e = spark.createDataFrame(list(zip(ids, ids[1:])), "src int, dst int")
+    labels = {r["id"]: r["component"] for r in connected_components(v, e).collect()}
+    assert labels == {**dict.fromkeys(ids, 1), 5000: 5000}
+
+
 def test_density_clusters_match_brute_force(spark):
     rnd = random.Random(11)
     rows = []
