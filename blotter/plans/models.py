@@ -93,7 +93,8 @@ def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021,
     model is refitted on all reports up to `train_until_year` and applied to
     those reported later. Strong regularisation falls back to the class
     priors, so where the codes carry little signal the model still does no
-    worse than guessing the most frequent code. Returns dr_no, the actual
+    worse than guessing the most frequent code. Reports with the same codes, crime
+    code and year are learned from as one row with their number as its weight. Returns dr_no, the actual
     crm_cd, the predicted_crm_cd and its probability.
     """
     from pyspark.ml.classification import LogisticRegression
@@ -107,10 +108,16 @@ def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021,
     test = rows.where(year > train_until_year)
     indexer = StringIndexer(inputCol="crm_cd", outputCol="label", handleInvalid="skip").fit(train)
     vectorizer = CountVectorizer(inputCol="codes", outputCol="features", minDF=2.0, binary=True).fit(train)
-    prepared = vectorizer.transform(indexer.transform(train)).select("features", "label", year.alias("year")).persist()
+    alike = train.groupBy("codes", "crm_cd", year.alias("year")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    prepared = vectorizer.transform(indexer.transform(alike)).select("features", "label", "year", "weight").persist()
 
     def fit(data, reg):
-        lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg, maxIter=50)
+        # Weights make the features' variance a little larger than single rows do, and the penalty grows with it.
+        n, squares = data.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
+        same = (n - squares / n) / (n - 1) if n and n > 1 and squares < n * n else 1.0
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="label", weightCol="weight", family="multinomial", regParam=reg * same, maxIter=50
+        )
         return lr.fit(data)
 
     fit_part = prepared.where(F.col("year") < train_until_year)
@@ -118,7 +125,8 @@ def crime_type_from_mocodes(incidents: DataFrame, train_until_year: int = 2021,
     best_reg, best_acc = reg_grid[-1], -1.0
     for reg in reg_grid:
         scored = fit(fit_part, reg).transform(held_out)
-        acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+        right = F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0.0)
+        acc = scored.agg(F.sum(right) / F.sum("weight")).first()[0] or 0.0
         if acc > best_acc:
             best_reg, best_acc = reg, acc
     model = fit(prepared, best_reg)

@@ -78,6 +78,20 @@ def test_crime_type_model_beats_guessing_by_frequency(spark, sf001):
     assert all(0.0 < r["probability"] <= 1.0 for r in pred)
 
 
+def test_crime_type_model_learns_alike_reports_as_one_row(spark, monkeypatch):
+    """Made-up reports of two crime codes with two sets of codes each, 50 times in each of three years."""
+    from pyspark.ml.classification import LogisticRegression
+
+    learned, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data: learned.append(data.count()) or fit(self, data))
+    kinds = [("A", "0100 0200"), ("A", "0200 0100 0300"), ("B", "0400"), ("B", "0400 0500")]
+    rows = [(n, *kind, f"{year}-05-01") for year in (2020, 2021, 2022) for kind in kinds for n in range(50)]
+    reports = spark.createDataFrame(rows, "dr_no long, crm_cd string, mocodes string, day string").withColumn("date_rptd", F.to_date("day"))
+    found = models.crime_type_from_mocodes(reports).collect()
+    assert len(found) == 200 and all(r.crm_cd == r.predicted_crm_cd for r in found)
+    assert learned == [4] * len(models.REG_GRID) + [8]
+
+
 def test_forecast_covers_six_months_per_area(spark, sf001):
     fc = jobs.monthly_count_forecast(spark, sf001)
     per_area = {r["area"]: r["n"] for r in fc.groupBy("area").agg(F.count(F.lit(1)).alias("n")).collect()}
