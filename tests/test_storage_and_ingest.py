@@ -108,6 +108,18 @@ def test_merge_upserts_and_is_idempotent(spark):
     assert first == second and len(second) == 4
 
 
+def test_merge_moves_rows_once(spark, capsys):
+    storage._by_bucket(spark.range(9).selectExpr("id as dr_no", "'IC' as status"), buckets=4).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_merging_reports_without_a_number_again_changes_nothing(spark, tmp_path):
+    report = spark.createDataFrame([raw_row(None, status="IC")], RAW_REPORT_SCHEMA)
+    storage.write_merge_target(ingest.typed_reports(report), f"{tmp_path}/t", buckets=4)
+    for _ in range(2):
+        assert storage.merge_into(spark, f"{tmp_path}/t", ingest.typed_reports(report), buckets=4).count() == 1
+
+
 def test_dedupe_prefers_current_rows(spark, sf001):
     result = jobs.dedupe_incidents(spark, sf001)
     assert result.count() == result.select("dr_no").distinct().count()
