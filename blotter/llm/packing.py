@@ -31,7 +31,7 @@ class WordEncoder:
 
     For tokenizers that drop white space, so that words are encoded alike
     wherever they stand. Texts that spell out a special token go through whole.
-    Beyond `remember` words, only those of the latest texts are kept.
+    Beyond `remember` words, those met once are forgotten, except in the latest texts.
     """
 
     def __init__(self, tokenizer_file: str, remember: int = REMEMBERED_WORDS):
@@ -45,10 +45,11 @@ class WordEncoder:
         self.remember = remember
         self.words = pa.array([], pa.string())  # with as many `sizes`, and their `ids` one after another
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)  # which of them were looked up after they were added
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """Where each word stands among the known ones, or -1."""
-        return pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy(zero_copy_only=False)
+        return np.array(pc.fill_null(pc.index_in(words, value_set=self.words), -1), np.int64)
 
     def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
         """The ids of these words, one after another."""
@@ -62,21 +63,48 @@ class WordEncoder:
     def _add(self, words: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
         self.words = pa.concat_arrays([self.words, words])
         self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
-
-    def _learn(self, words: pa.Array) -> None:
-        at = self._numbers(words)
-        new = words.filter(pa.array(at < 0)).to_numpy(zero_copy_only=False).tolist()
-        if len(self.words) + len(new) > self.remember:
-            kept = at[at >= 0]
-            self.words, self.sizes, self.ids = self.words.take(pa.array(kept)), self.sizes[kept], self._ids_of(kept)
-        # "word." is "word" and "."; most words with a stop are known without it.
-        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha()}
-        plain = pa.array({stems.get(w, w) for w in new}.union((".", ",")), pa.string())
-        plain = plain.filter(pa.array(self._numbers(plain) < 0))
+        self.again = np.append(self.again, np.zeros(len(words), bool))
+
+    def _forget(self, current: np.ndarray) -> np.ndarray:
+        """Keep words that more than one call met, or only those at `current` if that leaves little room. Returns their new places."""
+        kept = self.again.copy()
+        kept[current] = True
+        if kept.sum() > self.remember // 2:
+            kept[:] = False
+            kept[current] = True
+        places = np.flatnonzero(kept)
+        self.words, self.sizes, self.ids = self.words.take(pa.array(places)), self.sizes[places], self._ids_of(places)
+        self.again = np.zeros(len(places), bool)
+        return np.cumsum(kept) - 1
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words stands among the known ones, after adding those that are new."""
+        # "word." is "word" and "."; most words with a stop are known without it. All are looked up at once,
+        # as each search goes through everything remembered.
+        stopped = np.flatnonzero(pc.match_substring_regex(words, r"[^\x00-@\[-`{-\x7f][.,]$").to_numpy(zero_copy_only=False))
+        stems = pc.utf8_slice_codeunits(words.take(pa.array(stopped)), 0, -1)
+        at = self._numbers(pa.concat_arrays([words, stems, pa.array([".", ","])]))
+        self.again[at[at >= 0]] = True
+        if len(self.words) + (at < 0).sum() > self.remember:
+            at[at >= 0] = self._forget(at[at >= 0])[at[at >= 0]]
+        at, parts = at[: len(words)], at[len(words) :]
+        whole = at < 0
+        split = whole[stopped] & np.array([s[-1:].lower()[-1:].isalpha() for s in stems.to_pylist()], bool)
+        whole[stopped[split]] = False
+        needed = np.append(split, [True, True]) & (parts < 0)
+        pieces = pa.concat_arrays([stems, pa.array([".", ","])])
+        plain = pa.concat_arrays([words.filter(pa.array(whole)), pieces.filter(pa.array(needed))]).unique()
+        place = lambda some: len(self.words) + pc.index_in(some, value_set=plain).to_numpy(zero_copy_only=False)
+        at[whole], parts[needed] = place(words.filter(pa.array(whole))), place(pieces.filter(pa.array(needed)))
         found = self._encode(plain.to_pylist())
         self._add(plain, np.array([len(i) for i in found], np.int64), np.concatenate([np.zeros(0, np.uint32), *found]))
-        parts = self._numbers(pa.array([p for w, stem in stems.items() for p in (stem, w[-1])], pa.string()))
-        self._add(pa.array(stems, pa.string()), self.sizes[parts].reshape(-1, 2).sum(axis=1), self._ids_of(parts))
+
+        new = words.take(pa.array(stopped[split]))
+        stops = np.where(pc.ends_with(new, ".").to_numpy(zero_copy_only=False), parts[-2], parts[-1])
+        both = np.stack([parts[:-2][split], stops], axis=1).ravel()
+        at[stopped[split]] = len(self.words) + np.arange(len(new))
+        self._add(new, self.sizes[both].reshape(-1, 2).sum(axis=1), self._ids_of(both))
+        return at
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; NULL has none."""
@@ -86,9 +114,11 @@ class WordEncoder:
             whole |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
         split = pc.ascii_split_whitespace(pc.if_else(pa.array(whole), "", lower))
         coded = pc.drop_null(pc.list_flatten(split)).dictionary_encode()
-        self._learn(coded.dictionary.filter(pc.not_equal(coded.dictionary, "")))
         # Splitting leaves an empty word at the ends of some texts, which has no number.
-        number = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        filled = pc.not_equal(coded.dictionary, "")
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[filled.to_numpy(zero_copy_only=False)] = self._learn(coded.dictionary.filter(filled))
+        number = numbers[coded.indices.to_numpy()]
         places = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[number >= 0]
         number = number[number >= 0]
         lengths = np.bincount(places, self.sizes[number], len(texts)).astype(np.int64)

@@ -94,3 +94,10 @@ def test_encoder_that_forgets_words(tokenizer_file):
         expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in (text, None, "the end.")]
         assert [ids.tolist() for ids in found] == expected
         assert len(encoder.words) < 60
+
+
+def test_a_full_word_memory_keeps_words_that_return(tokenizer_file):
+    encoder = WordEncoder(tokenizer_file, remember=12)
+    for text in ("common word", "common word", "once.", "a b c d", "e f g h", "i j k"):  # made up for the test
+        assert [i.tolist() for i in encoder.encode(pa.array([text]))] == [encoder.tokenizer.encode(text, add_special_tokens=False).ids]
+    assert "common" in encoder.words.to_pylist() and "once" not in encoder.words.to_pylist()
