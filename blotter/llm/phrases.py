@@ -30,6 +30,19 @@ PART_BITS = 16  # the table of bits is put together from parts of this size
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 NORMAL = bytes.maketrans(UPPER + b".,;:!?\v\f\r\t", LOWER + b"\n" * 9 + b" ")
 BREAK = b"\xff"  # stands in no UTF-8 text
+ROWS_TOGETHER = 50_000  # of phrases that a task hands over at once
+
+
+def _numbered(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """The texts' words as numbers, and the words they stand for."""
+    # The list of single words is by far the largest thing here, and ends with this call.
+    words = pa.array([BREAK, *b"\n".join([*texts, b""]).replace(b"\n", b" " + BREAK + b" ").split()], pa.binary())
+    coded = words.dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(first, ROWS_TOGETHER) for first in range(0, rows.num_rows, ROWS_TOGETHER))
 
 
 def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
@@ -40,11 +53,9 @@ def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tupl
     waiting, size = defaultdict(list), 0
 
     def ready():
-        for lang, texts in waiting.items():
-            words = [BREAK, *b"\n".join([*texts, b""]).replace(b"\n", b" " + BREAK + b" ").split()]
-            coded = pa.array(words, pa.binary()).dictionary_encode()
-            yield lang, coded.indices.to_numpy(), coded.dictionary
-        waiting.clear()
+        while waiting:
+            lang = next(iter(waiting))
+            yield lang, *_numbered(waiting.pop(lang))
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -145,8 +156,8 @@ def _next(values: np.ndarray, steps: int = 1) -> np.ndarray:
     return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
 
 
-def _starts(lang: str, numbers: np.ndarray, words: pa.Array, tables: list) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For phrases of 1, 2, ... words: whether one that may be frequent starts at each place, and a key of it.
+def _starts(lang: str, numbers: np.ndarray, words: pa.Array, tables: list) -> tuple[list[np.ndarray], np.ndarray]:
+    """For phrases of 1, 2, ... words: whether one that may be frequent starts at each place. Also keys of the longest.
 
     `tables` hold the frequent ones of 1, 2, ... words. The last answer is about
     phrases one word longer than these, whose parts are all frequent.
@@ -156,10 +167,10 @@ def _starts(lang: str, numbers: np.ndarray, words: pa.Array, tables: list) -> li
     found = []
     for length, table in enumerate(tables, 1):
         passes[passes] = _has(table, keys[passes])
-        found.append((passes, keys))
+        found.append(passes)
         passes = passes & _next(passes)
         keys = keys * np.uint64(0x9FB21C651E98DF25) + _next(own, length)
-    return [*found, (passes, keys)]
+    return [*found, passes], keys
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 100,
@@ -185,7 +196,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             counts[0] = len(numbers) - counts[0]  # the break's place holds the number of all words
             named = pa.concat_arrays([pa.array([None], pa.string()), words[1:].cast(pa.string())])
             langs = pa.repeat(pa.scalar(lang, pa.string()), len(words))
-            yield pa.RecordBatch.from_arrays([langs, named, pa.array(counts)], names=["lang", "phrase", "count"])
+            yield from _in_parts(pa.RecordBatch.from_arrays([langs, named, pa.array(counts)], names=["lang", "phrase", "count"]))
 
     counted = texts.mapInArrow(count_words, "lang string, phrase string, count long")
     enough = F.col("count") >= min_count
@@ -201,9 +212,9 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     def count_keys(batches):
         for shard in shards(batches, shard_bytes):
-            passes, keys = _starts(*shard, tables)[-1]
-            found, counts = np.unique(keys[passes], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "count"])
+            passes, keys = _starts(*shard, tables)
+            found, counts = np.unique(keys[passes[-1]], return_counts=True)
+            yield from _in_parts(pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "count"]))
 
     for _ in ("pairs", "triples"):
         keyed = texts.mapInArrow(count_keys, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
@@ -211,7 +222,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     def count_phrases(batches):
         for lang, numbers, vocabulary in shards(batches, shard_bytes):
-            _, (pair, _), (triple, _), _ = _starts(lang, numbers, vocabulary, tables)
+            _, pair, triple, _ = _starts(lang, numbers, vocabulary, tables)[0]
             kept = np.flatnonzero(pair | np.append(False, pair[:-1]))
             ends = np.flatnonzero(~pair[kept]) + 1
             index = PhraseIndex(np.insert(numbers[kept].astype(np.int64), ends, -1))
@@ -221,9 +232,12 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 if length > 1:
                     good = np.all([triple[at + i] for i in range(length - 2)], axis=0) if length > 2 else np.ones(len(at), bool)
                     at, counts = at[good], counts[good]
-                    parts = [names.take(pa.array(index.words[at + i])) for i in range(length)]
-                    columns = [pa.repeat(pa.scalar(lang, pa.string()), len(at)), pc.binary_join_element_wise(*parts, " ")]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=["lang", "phrase", "count"])
+                    for first in range(0, len(at), ROWS_TOGETHER):
+                        some = at[first : first + ROWS_TOGETHER]
+                        parts = [names.take(pa.array(index.words[some + i])) for i in range(length)]
+                        columns = [pa.repeat(pa.scalar(lang, pa.string()), len(some)), pc.binary_join_element_wise(*parts, " ")]
+                        numbered = pa.array(counts[first : first + ROWS_TOGETHER])
+                        yield pa.RecordBatch.from_arrays([*columns, numbered], names=["lang", "phrase", "count"])
 
     found = texts.mapInArrow(count_phrases, "lang string, phrase string, count long")
     phrases = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(enough)

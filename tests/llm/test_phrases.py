@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import phrases
@@ -74,3 +76,14 @@ def test_index_counts_long_repeats():
 
 def test_empty_table(spark):
     assert phrases.collocations(phrases.phrase_counts(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_single_words_are_not_held_while_a_shard_is_counted():
+    text = " ".join(f"w{i}" for i in range(200_000))  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    tracemalloc.start()
+    shard = phrases.shards(iter([batch]), 10_000_000)
+    assert len(next(shard)[1]) == 200_002
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 4 * len(text)
