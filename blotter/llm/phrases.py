@@ -2,7 +2,8 @@
 
 Method: each task indexes its texts in shards, with an FM-index over word
 numbers. Intervals of the index are extended by a word at a time, which counts
-every phrase up to a few words at once. Spark adds up the shards' counts.
+every phrase up to a few words at once. A task adds up the counts of its shards,
+so that it hands over a common phrase once, and Spark adds up those of the tasks.
 
 Most sequences are rare everywhere, so words, then pairs and triples of words are
 counted first. No frequent phrase holds a rare one, so the index leaves these out.
@@ -31,6 +32,7 @@ UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 NORMAL = bytes.maketrans(UPPER + b".,;:!?\v\f\r\t", LOWER + b"\n" * 9 + b" ")
 BREAK = b"\xff"  # stands in no UTF-8 text
 ROWS_TOGETHER = 50_000  # of phrases that a task hands over at once
+ROWS_HELD = 400_000  # of phrases that a task keeps to add up their counts
 
 
 def _numbered(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
@@ -45,6 +47,30 @@ def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.slice(first, ROWS_TOGETHER) for first in range(0, rows.num_rows, ROWS_TOGETHER))
 
 
+def added_up(counted: Iterator[pa.RecordBatch], most_held: int = ROWS_HELD) -> Iterator[pa.RecordBatch]:
+    """The counts of each phrase added up: one row per `lang` and `phrase`, if no more than half of `most_held` differ.
+
+    With more of them, sums are handed over whenever they fill that half, and a phrase can return.
+    """
+    held, rows = [], 0
+
+    def sums() -> pa.Table:
+        summed = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        return summed.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"])
+
+    for batch in counted:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= most_held:
+            summed = sums()
+            held, rows = summed.to_batches(), summed.num_rows
+            if rows > most_held // 2:
+                yield from summed.to_batches(ROWS_TOGETHER)
+                held, rows = [], 0
+    if held:
+        yield from sums().to_batches(ROWS_TOGETHER)
+
+
 def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     """Texts of one language at a time: the language, word numbers in order, and the words they stand for.
 
@@ -220,7 +246,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         keyed = texts.mapInArrow(count_keys, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
         tables.append(_table_of_bits(keyed.where(enough), filter_bits))
 
-    def count_phrases(batches):
+    def count_shards(batches):
         for lang, numbers, vocabulary in shards(batches, shard_bytes):
             _, pair, triple, _ = _starts(lang, numbers, vocabulary, tables)[0]
             kept = np.flatnonzero(pair | np.append(False, pair[:-1]))
@@ -239,6 +265,9 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         numbered = pa.array(counts[first : first + ROWS_TOGETHER])
                         yield pa.RecordBatch.from_arrays([*columns, numbered], names=["lang", "phrase", "count"])
 
+    def count_phrases(batches):
+        return added_up(count_shards(batches))
+
     found = texts.mapInArrow(count_phrases, "lang string, phrase string, count long")
     phrases = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(enough)
     return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("n_words"), "count")

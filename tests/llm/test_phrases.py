@@ -74,6 +74,22 @@ def test_index_counts_long_repeats():
         assert found == Counter(tuple(r[i : i + length].tolist()) for r in runs for i in range(len(r) - length + 1))
 
 
+def test_a_task_hands_over_common_phrases_once():
+    shard = pa.RecordBatch.from_pydict({"lang": ["en", "en", "fr"], "phrase": ["a b", "b c", "a b"], "count": [1, 2, 3]})
+    found = [r for b in phrases.added_up(iter([shard] * 50), most_held=10) for r in b.to_pylist()]
+    assert sorted(tuple(r.values()) for r in found) == [("en", "a b", 50), ("en", "b c", 100), ("fr", "a b", 150)]
+
+
+def test_no_count_is_lost_when_phrases_are_too_many_to_hold():
+    made = [pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "phrase": [f"a {(i + j) % 30}" for j in range(4)], "count": [1] * 4})
+            for i in range(60)]
+    sums = Counter()
+    for batch in phrases.added_up(iter(made), most_held=10):
+        for row in batch.to_pylist():
+            sums[row["phrase"]] += row["count"]
+    assert sums == {f"a {i}": 8 for i in range(30)}
+
+
 def test_empty_table(spark):
     assert phrases.collocations(phrases.phrase_counts(spark.createDataFrame([], SCHEMA))).count() == 0
 
