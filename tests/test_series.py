@@ -8,9 +8,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.near_counts import count_places, near_counts
 from blotter.operators.nearby import nearby_pairs
 from blotter.plans.series import linked_crime_series, near_repeat_risk
 from tests.test_operators import haversine
@@ -127,6 +129,34 @@ def test_nearby_pairs_anywhere_on_the_globe(spark, by_row):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_near_counts_anywhere_on_the_globe(spark):
+    rnd = random.Random(6)
+    spots = [(rnd.choice([0, 60, 89.99, -89.99]) + rnd.random() * 0.009, rnd.choice([179.995, -179.999, 0.0]) + rnd.random() * 0.004)
+             for _ in range(200)]
+    made = {(rnd.randint(1, 2), *rnd.choice(spots), DAY + dt.timedelta(rnd.randint(0, 60))) for _ in range(600)}
+    made = [(*r, rnd.randint(1, 3)) for r in sorted(made)]
+    expected = Counter()
+    for a, b in combinations(made, 2):
+        km, days = haversine(*a[1:3], *b[1:3]), abs((a[3] - b[3]).days)
+        distance = 0 if a[1:3] == b[1:3] else 1 if km <= 0.2 else 2 if km <= 0.4 else None
+        if a[0] == b[0] and distance is not None:
+            if distance:
+                expected[distance, None] += a[4] * b[4]
+            if days <= 28:
+                expected[distance, 0 if days <= 7 else 1 if days <= 14 else 2] += a[4] * b[4]
+    rows = spark.createDataFrame([("A", *r) for r in made], "crm_cd string, k long, lat double, lon double, date_occ date, n long")
+    found = near_counts(rows, "crm_cd", "k", [0.2, 0.4], [7, 14, 28]).collect()
+    assert len(expected) == 11 and {(r.distance, r.days): int(r.pairs) for r in found} == expected
+
+
+def test_places_of_a_crowded_block_are_counted_without_their_pairs():
+    """90,000 points within 50 m: listing their 4 billion pairs would take minutes."""
+    line, spot = np.divmod(np.arange(90_000), 300)
+    ones = np.ones(90_000, int)
+    found = count_places(ones, 34 + line / 1e6, -118 + spot / 1e6, ones, ones > 0, [0.2, 0.4])
+    assert found == [90_000 * 89_999 // 2] * 2
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert linked_crime_series(none).count() == 0 and near_repeat_risk(none).count() == 0
