@@ -4,6 +4,8 @@ Method: each task indexes its texts in shards, with an FM-index over word
 numbers. Intervals of the index are extended by a word at a time, which counts
 every phrase up to a few words at once. A task adds up the counts of its shards,
 so that it hands over a common phrase once, and Spark adds up those of the tasks.
+There are as many of these tasks as cores: with more texts come more phrases that
+are frequent, and were there more tasks too, each of those would hand them all over.
 
 Most sequences are rare everywhere, so words, then pairs and triples of words are
 counted first. No frequent phrase holds a rare one, so the index leaves these out.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 NORMAL = bytes.maketrans(UPPER + b".,;:!?\v\f\r\t", LOWER + b"\n" * 9 + b" ")
 BREAK = b"\xff"  # stands in no UTF-8 text
 ROWS_TOGETHER = 50_000  # of phrases that a task hands over at once
-ROWS_HELD = 400_000  # of phrases that a task keeps to add up their counts
+ROWS_HELD = 1_000_000  # of phrases that a task keeps to add up their counts
 
 
 def _numbered(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
@@ -50,7 +52,8 @@ def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def added_up(counted: Iterator[pa.RecordBatch], most_held: int = ROWS_HELD) -> Iterator[pa.RecordBatch]:
     """The counts of each phrase added up: one row per `lang` and `phrase`, if no more than half of `most_held` differ.
 
-    With more of them, sums are handed over whenever they fill that half, and a phrase can return.
+    With more of them, the lower sums are handed over whenever all fill that half, and their phrases can return.
+    The highest stay, a quarter of `most_held`.
     """
     held, rows = [], 0
 
@@ -65,12 +68,24 @@ def added_up(counted: Iterator[pa.RecordBatch], most_held: int = ROWS_HELD) -> I
             summed = sums()
             held, rows = summed.to_batches(), summed.num_rows
             if rows > most_held // 2:
-                yield from summed.to_batches(ROWS_TOGETHER)
-                held, rows = [], 0
+                summed = summed.take(pc.sort_indices(summed, [("count", "descending")]))
+                rows = most_held // 4
+                yield from summed.slice(rows).to_batches(ROWS_TOGETHER)
+                held = summed.slice(0, rows).combine_chunks().to_batches()
     if held:
         yield from sums().to_batches(ROWS_TOGETHER)
 
 
+def summed_by_task(texts: DataFrame, count_shards: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What `count_shards` counts in the texts, added up by tasks that are no more than the cluster's cores."""
+
+    def count_phrases(batches):
+        return added_up(count_shards(batches))
+
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(count_phrases, "lang string, phrase string, count long")
+
+
 def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     """Texts of one language at a time: the language, word numbers in order, and the words they stand for.
 
@@ -265,11 +280,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         numbered = pa.array(counts[first : first + ROWS_TOGETHER])
                         yield pa.RecordBatch.from_arrays([*columns, numbered], names=["lang", "phrase", "count"])
 
-    def count_phrases(batches):
-        return added_up(count_shards(batches))
-
-    found = texts.mapInArrow(count_phrases, "lang string, phrase string, count long")
-    phrases = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(enough)
+    phrases = summed_by_task(texts, count_shards).groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(enough)
     return words.unionByName(phrases).select("lang", "phrase", F.size(F.split("phrase", " ")).alias("n_words"), "count")
 
 

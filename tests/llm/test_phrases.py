@@ -90,6 +90,26 @@ def test_no_count_is_lost_when_phrases_are_too_many_to_hold():
     assert sums == {f"a {i}": 8 for i in range(30)}
 
 
+def test_common_phrases_stay_while_rare_ones_are_handed_over():
+    made = [pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "phrase": ["of the", "of the", f"a {i}", f"b {i}"], "count": [1] * 4})
+            for i in range(60)]
+    found = [r for b in phrases.added_up(iter(made), most_held=10) for r in b.to_pylist()]
+    assert [r["count"] for r in found if r["phrase"] == "of the"] == [120]
+    assert len(found) == 121
+
+
+def test_more_partitions_do_not_hand_over_more_rows(spark):
+    texts = spark.range(640).selectExpr("'en' as lang", "concat('a ', id % 5) as text").repartition(64)
+
+    def each_text(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([1] * batch.num_rows)], names=["lang", "phrase", "count"])
+
+    found = phrases.summed_by_task(texts, each_text).collect()
+    assert len(found) <= 5 * spark.sparkContext.defaultParallelism < 5 * 64
+    assert sum(r["count"] for r in found) == 640
+
+
 def test_empty_table(spark):
     assert phrases.collocations(phrases.phrase_counts(spark.createDataFrame([], SCHEMA))).count() == 0
 
